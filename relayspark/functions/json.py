@@ -40,14 +40,10 @@ def type_name(v) -> Column:
     return F.schema_of_variant(_col(v))
 
 
-def kind(v) -> Column:
-    """JSON type of a VARIANT: object, array, string, number, boolean or null.
-
-    SQL NULL (an absent field) gives NULL.
-    """
-    v = _col(v)
-    t = type_name(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
+def kind_of_type(t) -> Column:
+    """JSON type for a Spark variant type name (see :func:`type_name`); NULL stays NULL."""
+    t = _col(t)
+    return (F.when(t.isNull(), F.lit(None).cast("string"))
             .when(t.startswith("OBJECT"), "object")
             .when(t.startswith("ARRAY"), "array")
             .when(t == "STRING", "string")
@@ -56,6 +52,21 @@ def kind(v) -> Column:
             .otherwise("number"))
 
 
+def kind(v) -> Column:
+    """JSON type of a VARIANT: object, array, string, number, boolean or null.
+
+    SQL NULL (an absent field) gives NULL.
+    """
+    return kind_of_type(type_name(_col(v)))
+
+
+def fields_struct(v, names: list[str]) -> Column:
+    """A JSON object's fields ``names`` as a struct of VARIANTs (absent -> NULL);
+    NULL when the value is not an object. One pass over the object."""
+    spec = ", ".join(f"`{n}`: variant" for n in names)
+    return F.try_variant_get(_col(v), "$", f"struct<{spec}>")
+
+
 def is_integer(v) -> Column:
     """True when the value is a JSON integer that fits a 64-bit long."""
     return type_name(_col(v)).isin(*INTEGER_TYPES)

@@ -20,61 +20,82 @@ OPS = ("c", "u", "d")
 REJECT_REASONS = ("malformed", "missing_seq", "bad_op", "missing_row")
 
 
-def _field_ok(v: Column, dtype) -> Column:
-    """True when the row field is absent, JSON null, or of the declared type."""
+def _type_ok(t: Column, dtype, v: Column) -> Column:
+    """True when a row field of type name ``t`` (NULL when absent) is absent,
+    JSON null, or of the declared type."""
     name = dtype.simpleString()
     if name == "bigint":
-        typed = J.is_integer(v)
+        typed = t.isin(*J.INTEGER_TYPES)
     elif name == "double":
-        typed = J.kind(v) == "number"
+        typed = J.kind_of_type(t) == "number"
     elif name == "timestamp":
-        typed = J.as_timestamp(v).isNotNull()
+        typed = (t == "STRING") & J.utc_timestamp_text(F.try_variant_get(v, "$", "string")).isNotNull()
     else:
-        typed = J.kind(v) == "string"
-    return ~J.is_present(v) | typed
+        typed = t == "STRING"
+    return t.isNull() | (t == "VOID") | typed
 
 
-def _field_value(v: Column, dtype) -> Column:
+def _typed_value(t: Column, dtype, v: Column) -> Column:
     name = dtype.simpleString()
     if name == "bigint":
-        return J.as_long(v)
+        return F.when(t.isin(*J.INTEGER_TYPES), F.try_variant_get(v, "$", "bigint"))
     if name == "double":
-        return J.as_double(v)
+        return F.when(J.kind_of_type(t) == "number", F.try_variant_get(v, "$", "double"))
     if name == "timestamp":
-        return J.as_timestamp(v)
-    return J.as_string(v)
+        return F.when(t == "STRING", J.utc_timestamp_text(F.try_variant_get(v, "$", "string")))
+    return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def classify_changes(raw: DataFrame, row_schema=ACCOUNT, *, column: str = "value") -> DataFrame:
     """Every input line with its typed fields and ``reason`` (NULL when accepted).
 
     Output columns: the input columns, then ``seq``, ``op``, the fields of
-    ``row_schema`` and ``reason``. Parsing happens once per line on the JVM.
+    ``row_schema`` and ``reason``. The work is staged so that each line is
+    parsed once, each object is unpacked once, and each field's JSON type is
+    computed once, all on the JVM.
     """
-    parsed = raw.withColumn("_v", J.parse(F.col(column)))
-    v = F.col("_v")
-    seq, op, row = J.field(v, "seq"), J.field(v, "op"), J.field(v, "row")
-    row_fields = {f.name: J.field(row, f.name) for f in row_schema.fields}
+    names = [f.name for f in row_schema.fields]
+    keep = [F.col(c) for c in raw.columns]
+    top = raw.select(*keep, J.fields_struct(J.parse(F.col(column)), ["seq", "op", "row"]).alias("_top"))
+    unpacked = top.select(
+        *keep, F.col("_top").isNotNull().alias("_is_obj"),
+        F.col("_top.seq").alias("_seq"), F.col("_top.op").alias("_op"), F.col("_top.row").alias("_row"),
+        J.fields_struct(F.col("_top.row"), names).alias("_r"))
+    typed = unpacked.select(
+        *keep, "_is_obj", "_seq", "_op", "_row", "_r",
+        J.type_name("_seq").alias("_t_seq"), J.type_name("_op").alias("_t_op"),
+        J.type_name("_row").alias("_t_row"),
+        *[J.type_name(F.col("_r")[n]).alias(f"_t_{n}") for n in names])
+
+    def absent(t):
+        return F.col(t).isNull() | (F.col(t) == "VOID")
 
     well_typed = (
-        (J.kind(v) == "object")
-        & (~J.is_present(seq) | J.is_integer(seq))
-        & (~J.is_present(op) | (J.kind(op) == "string"))
-        & (~J.is_present(row) | (J.kind(row) == "object"))
+        F.col("_is_obj")
+        & (absent("_t_seq") | F.col("_t_seq").isin(*J.INTEGER_TYPES))
+        & (absent("_t_op") | (F.col("_t_op") == "STRING"))
+        & (absent("_t_row") | F.col("_t_row").startswith("OBJECT"))
     )
     for f in row_schema.fields:
-        well_typed = well_typed & _field_ok(row_fields[f.name], f.dataType)
-    op_text = J.as_string(op)
+        well_typed = well_typed & _type_ok(F.col(f"_t_{f.name}"), f.dataType, F.col("_r")[f.name])
+    op_text = F.when(F.col("_t_op") == "STRING", F.try_variant_get("_op", "$", "string"))
     reason = (
         F.when(F.coalesce(~well_typed, F.lit(True)), F.lit("malformed"))
-        .when(~J.is_present(seq), F.lit("missing_seq"))
-        .when(~J.is_present(op) | ~op_text.isin(*OPS) | op_text.isNull(), F.lit("bad_op"))
-        .when(~J.is_present(row), F.lit("missing_row"))
+        .when(absent("_t_seq"), F.lit("missing_seq"))
+        .when(~F.coalesce(op_text.isin(*OPS), F.lit(False)), F.lit("bad_op"))
+        .when(absent("_t_row"), F.lit("missing_row"))
     )
-    typed = [_field_value(row_fields[f.name], f.dataType).alias(f.name) for f in row_schema.fields]
-    return parsed.select(
-        *[F.col(c) for c in raw.columns],
-        J.as_long(seq).alias("seq"), op_text.alias("op"), *typed, reason.alias("reason"),
+    values = [_typed_value(F.col(f"_t_{f.name}"), f.dataType, F.col("_r")[f.name]).alias(f.name)
+              for f in row_schema.fields]
+    # ``reason`` is tied to the (non-deterministic) partition id so that filters
+    # on it stay above this projection. Otherwise Catalyst pushes them down to
+    # the scan with the whole classification inlined, evaluating it many times
+    # per line instead of once.
+    barrier = F.spark_partition_id() >= 0
+    return typed.select(
+        *keep,
+        F.when(F.col("_t_seq").isin(*J.INTEGER_TYPES), F.try_variant_get("_seq", "$", "bigint")).alias("seq"),
+        op_text.alias("op"), *values, F.when(barrier, reason).alias("reason"),
     )
 
 

@@ -82,7 +82,10 @@ ACCOUNT_STATE_CUTOFF = "2025-03-15T00:00:00Z"
 
 def account_state_as_of_time(spark: SparkSession, root: str, cutoff: str = ACCOUNT_STATE_CUTOFF) -> DataFrame:
     """The account table as it stood at ``cutoff``: changes captured by then applied."""
-    ch = accepted_changes(spark, root).where(F.col("captured_at") <= utc_literal(cutoff))
+    from relayspark.operators.changes import decode_changes
+    from relayspark.sources.tables import read_table
+    raw = read_table(spark, root, "account_changes").where(F.col("captured_at") <= utc_literal(cutoff))
+    ch = decode_changes(raw)[0]
     return apply_changes(snapshot(spark, root), ch.drop("captured_at"), ["account_id"])
 
 
@@ -264,3 +267,178 @@ def messages_as_of_account_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = ["REJECTED_CHANGE", "MICROS_PER_HOUR"]
+
+# Every change line with its typed fields and the first reject reason (NULL when accepted).
+CLASSIFIED_SQL = """
+WITH p AS (SELECT value, captured_at, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM account_changes),
+t AS (SELECT *, json_type(j) AS tj, json_type(j, '$.seq') AS tseq, json_type(j, '$.op') AS top,
+        json_type(j, '$.row') AS trow,
+        coalesce(json_type(j, '$.row.account_id'), 'NULL') AS ta, coalesce(json_type(j, '$.row.owner'), 'NULL') AS tow,
+        coalesce(json_type(j, '$.row.status'), 'NULL') AS tst, coalesce(json_type(j, '$.row.balance'), 'NULL') AS tb,
+        coalesce(json_type(j, '$.row.currency'), 'NULL') AS tc, coalesce(json_type(j, '$.row.updated_at'), 'NULL') AS tu
+      FROM p)
+SELECT value, captured_at,
+  CASE WHEN j IS NULL OR tj <> 'OBJECT'
+         OR coalesce(tseq, 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+         OR coalesce(top, 'NULL') NOT IN ('NULL', 'VARCHAR')
+         OR coalesce(trow, 'NULL') NOT IN ('NULL', 'OBJECT')
+         OR (trow = 'OBJECT' AND (ta NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+              OR tb NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+              OR tow NOT IN ('NULL', 'VARCHAR') OR tst NOT IN ('NULL', 'VARCHAR') OR tc NOT IN ('NULL', 'VARCHAR')
+              OR (tu <> 'NULL' AND (tu <> 'VARCHAR' OR TRY_CAST(j->>'$.row.updated_at' AS TIMESTAMPTZ) IS NULL))))
+         THEN 'malformed'
+       WHEN coalesce(tseq, 'NULL') = 'NULL' THEN 'missing_seq'
+       WHEN coalesce(top, 'NULL') = 'NULL' OR j->>'$.op' NOT IN ('c', 'u', 'd') THEN 'bad_op'
+       WHEN coalesce(trow, 'NULL') = 'NULL' THEN 'missing_row'
+  END AS reason,
+  TRY_CAST(j->>'$.seq' AS BIGINT) AS seq, j->>'$.op' AS op,
+  TRY_CAST(j->>'$.row.account_id' AS BIGINT) AS account_id, j->>'$.row.owner' AS owner,
+  j->>'$.row.status' AS status, TRY_CAST(j->>'$.row.balance' AS DOUBLE) AS balance,
+  j->>'$.row.currency' AS currency, TRY_CAST(j->>'$.row.updated_at' AS TIMESTAMPTZ) AS updated_at
+FROM t
+"""
+
+DECODED_ACCOUNT_CHANGES_SQL = f"""
+SELECT seq, op, account_id, owner, status, balance, currency, updated_at, captured_at
+FROM ({CLASSIFIED_SQL}) c WHERE reason IS NULL
+"""
+
+REJECTED_ACCOUNT_CHANGES_SQL = f"SELECT value, captured_at, reason FROM ({CLASSIFIED_SQL}) c WHERE reason IS NOT NULL"
+
+REJECT_REASON_COUNTS_SQL = f"""
+SELECT CAST(timezone('UTC', captured_at) AS DATE) AS day, reason, count(*) AS n_lines,
+       count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n_distinct_values
+FROM ({REJECTED_ACCOUNT_CHANGES_SQL}) r GROUP BY ALL
+"""
+
+_UNIQUE_CHANGES_SQL = f"""
+SELECT DISTINCT ON (seq) * FROM ({DECODED_ACCOUNT_CHANGES_SQL}) d ORDER BY seq, captured_at
+"""
+
+ACCOUNT_CHANGE_COMPACTION_SQL = f"""
+SELECT DISTINCT ON (account_id) account_id, seq, op, owner, status, balance, currency, updated_at, captured_at
+FROM ({_UNIQUE_CHANGES_SQL}) u WHERE account_id IS NOT NULL ORDER BY account_id, seq DESC
+"""
+
+
+def _replica_sql(accepted: str) -> str:
+    return f"""
+WITH w AS (SELECT DISTINCT ON (account_id) * FROM ({accepted}) d
+           WHERE account_id IS NOT NULL ORDER BY account_id, seq DESC)
+SELECT * FROM account_snapshot s WHERE account_id NOT IN (SELECT account_id FROM w)
+UNION ALL
+SELECT account_id, owner, status, balance, currency, updated_at FROM w WHERE op <> 'd'
+"""
+
+
+ACCOUNT_REPLICA_REBUILD_SQL = _replica_sql(DECODED_ACCOUNT_CHANGES_SQL)
+
+ACCOUNT_STATE_AS_OF_TIME_SQL = _replica_sql(
+    f"SELECT * FROM ({DECODED_ACCOUNT_CHANGES_SQL}) x WHERE captured_at <= TIMESTAMPTZ '2025-03-15 00:00:00+00'")
+
+ACCOUNT_REPLICA_WITH_TOMBSTONES_SQL = f"""
+WITH w AS (SELECT DISTINCT ON (account_id) * FROM ({DECODED_ACCOUNT_CHANGES_SQL}) d
+           WHERE account_id IS NOT NULL ORDER BY account_id, seq DESC)
+SELECT s.*, NULL::BIGINT AS _seq, false AS _deleted FROM account_snapshot s
+WHERE account_id NOT IN (SELECT account_id FROM w)
+UNION ALL
+SELECT account_id,
+       CASE WHEN op <> 'd' THEN owner END, CASE WHEN op <> 'd' THEN status END,
+       CASE WHEN op <> 'd' THEN balance END, CASE WHEN op <> 'd' THEN currency END,
+       CASE WHEN op <> 'd' THEN updated_at END, seq, op = 'd'
+FROM w
+"""
+
+BALANCE_TOTALS_BY_CURRENCY_SQL = f"""
+SELECT currency, status, count(*) AS n_accounts, count(*) FILTER (WHERE balance IS NULL) AS n_null_balance,
+       sum(balance) AS total_balance, count(*) FILTER (WHERE balance < 0) AS n_negative
+FROM ({ACCOUNT_REPLICA_REBUILD_SQL}) r GROUP BY ALL
+"""
+
+SNAPSHOT_REPLICA_DIFF_SQL = f"""
+WITH r AS ({ACCOUNT_REPLICA_REBUILD_SQL}),
+j AS (SELECT coalesce(s.account_id, r.account_id) AS account_id, s.account_id IS NOT NULL AS in_s,
+             r.account_id IS NOT NULL AS in_r,
+             list_filter([CASE WHEN s.owner IS DISTINCT FROM r.owner THEN 'owner' END,
+                          CASE WHEN s.status IS DISTINCT FROM r.status THEN 'status' END,
+                          CASE WHEN s.balance IS DISTINCT FROM r.balance THEN 'balance' END,
+                          CASE WHEN s.currency IS DISTINCT FROM r.currency THEN 'currency' END,
+                          CASE WHEN s.updated_at IS DISTINCT FROM r.updated_at THEN 'updated_at' END],
+                         lambda x: x IS NOT NULL) AS diffs
+      FROM account_snapshot s FULL OUTER JOIN r ON s.account_id = r.account_id)
+SELECT account_id,
+       CASE WHEN NOT in_s THEN 'created' WHEN NOT in_r THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN in_s AND in_r THEN diffs ELSE []::VARCHAR[] END AS changed_columns
+FROM j WHERE NOT in_s OR NOT in_r OR len(diffs) > 0
+"""
+
+CHANGE_OPS_DAILY_SQL = f"""
+SELECT CAST(timezone('UTC', captured_at) AS DATE) AS day, op, count(*) AS n_changes,
+       count(DISTINCT account_id) AS n_accounts
+FROM ({_UNIQUE_CHANGES_SQL}) u GROUP BY ALL
+"""
+
+CHANGE_REPLAY_REPORT_SQL = f"""
+SELECT seq, count(*) AS n_copies,
+       count(DISTINCT (op, account_id, owner, status, balance, currency, updated_at)::VARCHAR) > 1 AS conflicting,
+       min(captured_at) AS first_captured_at, max(captured_at) AS last_captured_at
+FROM ({DECODED_ACCOUNT_CHANGES_SQL}) d GROUP BY seq HAVING count(*) > 1
+"""
+
+GHOST_DELETES_SQL = f"""
+WITH u AS ({_UNIQUE_CHANGES_SQL})
+SELECT d.seq, d.account_id, d.captured_at FROM u d
+WHERE d.op = 'd' AND d.account_id IS NOT NULL
+  AND d.account_id NOT IN (SELECT account_id FROM account_snapshot)
+  AND NOT EXISTS (SELECT 1 FROM u c WHERE c.account_id = d.account_id AND c.op IN ('c', 'u') AND c.seq < d.seq)
+"""
+
+CHANGE_CAPTURE_LAG_HOURLY_SQL = f"""
+WITH u AS (SELECT *, (epoch_us(captured_at) - epoch_us(updated_at)) / 1e6 AS lag_s FROM ({_UNIQUE_CHANGES_SQL}) x
+           WHERE op IN ('c', 'u') AND updated_at IS NOT NULL)
+SELECT time_bucket(INTERVAL 1 HOUR, updated_at) AS hour_start, count(*) AS n_changes, avg(lag_s) AS avg_lag_s,
+       max(lag_s) AS max_lag_s, count(*) FILTER (WHERE lag_s > 60) AS n_over_60s
+FROM u GROUP BY ALL
+"""
+
+ACCOUNT_HISTORY_INTERVALS_SQL = f"""
+WITH v AS (
+  SELECT account_id, NULL::BIGINT AS from_seq, NULL::VARCHAR AS op, false AS deleted, owner, status, balance,
+         currency, updated_at FROM account_snapshot
+  UNION ALL
+  SELECT account_id, seq, op, op = 'd',
+         CASE WHEN op <> 'd' THEN owner END, CASE WHEN op <> 'd' THEN status END,
+         CASE WHEN op <> 'd' THEN balance END, CASE WHEN op <> 'd' THEN currency END,
+         CASE WHEN op <> 'd' THEN updated_at END
+  FROM ({_UNIQUE_CHANGES_SQL}) u WHERE account_id IS NOT NULL)
+SELECT account_id, from_seq,
+       lead(from_seq) OVER (PARTITION BY account_id ORDER BY from_seq NULLS FIRST) AS to_seq,
+       op, deleted, owner, status, balance, currency, updated_at
+FROM v
+"""
+
+MESSAGES_WITH_ACCOUNT_STATE_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (id) id, topic, key FROM (
+             SELECT id, topic, key FROM outbox_messages UNION ALL SELECT id, topic, key FROM legacy_messages) x),
+p AS (SELECT id, topic, CASE WHEN regexp_full_match(key, 'acct-[0-9]+') THEN TRY_CAST(key[6:] AS BIGINT) END AS account_id
+      FROM m WHERE NOT EXISTS (SELECT 1 FROM deliveries d WHERE d.message_id = m.id)),
+r AS ({ACCOUNT_REPLICA_REBUILD_SQL})
+SELECT p.id, p.topic, p.account_id, r.account_id IS NOT NULL AS account_live, r.status, r.balance, r.currency
+FROM p LEFT JOIN r ON r.account_id = p.account_id
+"""
+
+MESSAGES_AS_OF_ACCOUNT_STATE_SQL = f"""
+WITH m AS (SELECT DISTINCT ON (id) id, key, created_at FROM (
+             SELECT id, key, created_at FROM outbox_messages UNION ALL SELECT id, key, created_at FROM legacy_messages) x),
+k AS (SELECT id, created_at, TRY_CAST(key[6:] AS BIGINT) AS account_id FROM m WHERE regexp_full_match(key, 'acct-[0-9]+')),
+v AS (
+  SELECT account_id, NULL::BIGINT AS from_seq, false AS deleted, status, balance, updated_at AS t,
+         -9223372036854775808 AS s FROM account_snapshot
+  UNION ALL
+  SELECT account_id, seq, op = 'd', CASE WHEN op <> 'd' THEN status END, CASE WHEN op <> 'd' THEN balance END,
+         captured_at, seq FROM ({_UNIQUE_CHANGES_SQL}) u WHERE account_id IS NOT NULL),
+c AS (SELECT k.id, k.account_id, v.from_seq, v.deleted, v.status, v.balance,
+             row_number() OVER (PARTITION BY k.id ORDER BY v.t DESC, v.s DESC) AS rn
+      FROM k LEFT JOIN v ON v.account_id = k.account_id AND v.t <= k.created_at)
+SELECT id, account_id, from_seq AS version_seq, deleted, status, balance FROM c WHERE rn = 1
+"""

@@ -43,7 +43,7 @@ def _norm(v):
             v = v.replace(tzinfo=dt.timezone.utc)
         return int(v.timestamp() * 1_000_000)
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return int(dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
