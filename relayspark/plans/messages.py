@@ -424,7 +424,10 @@ SELECT id, key, row_number() OVER (PARTITION BY key ORDER BY id) AS key_seq,
 FROM ({UNIQUE_SQL}) m WHERE key IS NOT NULL
 """
 
-FINANCE_TOPIC = F.col("topic").startswith("transfer.") | F.col("topic").startswith("fee.")
+def finance_topic(topic="topic") -> F.Column:
+    """Topics whose payloads carry an amount: ``transfer.*`` and ``fee.*`` (case-sensitive)."""
+    t = F.col(topic) if isinstance(topic, str) else topic
+    return t.startswith("transfer.") | t.startswith("fee.")
 
 
 def payload_violation(payload_variant, topic_is_finance) -> F.Column:
@@ -441,13 +444,13 @@ def payload_violation(payload_variant, topic_is_finance) -> F.Column:
 def message_payload_validation(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose payload breaks the minimal contract, with the first reason."""
     m = unique_messages(spark, root, ["id", "topic", "payload"])
-    return (m.select("id", "topic", payload_violation(J.parse("payload"), FINANCE_TOPIC).alias("reason"))
+    return (m.select("id", "topic", payload_violation(J.parse("payload"), finance_topic()).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
 def payload_field_extract(spark: SparkSession, root: str) -> DataFrame:
     """Typed columns parsed from transfer and fee payloads for finance reporting."""
-    m = unique_messages(spark, root, ["id", "topic", "payload"]).where(FINANCE_TOPIC)
+    m = unique_messages(spark, root, ["id", "topic", "payload"]).where(finance_topic())
     parsed = m.select("id", "topic", J.parse("payload").alias("_v"))
     v = F.col("_v")
     ok = F.coalesce(J.kind(v) == "object", F.lit(False))
