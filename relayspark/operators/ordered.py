@@ -45,10 +45,16 @@ def with_range(df: DataFrame, order_col: str, n_ranges: int | None = None) -> Da
     probs = [i / n for i in range(1, n)]
     cuts = df.select(x.alias("_x")).approxQuantile("_x", probs, 1.0 / (4 * n)) if probs else []
     cuts = sorted(set(c for c in cuts if c is not None))
-    if not cuts:
-        return df.withColumn(_B, F.lit(0))
-    arr = F.array(*[F.lit(float(c)) for c in cuts])
-    return df.withColumn(_B, F.coalesce(F.size(F.filter(arr, lambda b: b < x)), F.lit(0)))
+    return df.withColumn(_B, F.coalesce(_range_index(x, cuts, 0, len(cuts)), F.lit(0)))
+
+
+def _range_index(x: Column, cuts: list[float], lo: int, hi: int) -> Column:
+    """Number of cut points below ``x``, as a balanced CASE tree over literal cuts."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(x > F.lit(float(cuts[mid])), _range_index(x, cuts, mid + 1, hi)).otherwise(
+        _range_index(x, cuts, lo, mid))
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str], *,
@@ -64,7 +70,8 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
         d = d.withColumn(f"_lag_{c}", F.lag(c).over(w_local))
     summary = d.groupBy(*keys, _B).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max(F.struct(*order, *[c for c in carry if c not in order])).alias("_last"),
+        F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                       *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])).alias("_last"),
     )
     w_s = Window.partitionBy(*keys).orderBy(_B)
     summary = summary.select(
@@ -75,8 +82,8 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     )
     out = d.join(summary, [*keys, _B], "inner")
     cols = [F.col(c) for c in df.columns]
-    for c in carry:
-        cols.append(F.when(F.col("_rn") == 1, F.col("_prev_last")[c])
+    for i, c in enumerate(carry):
+        cols.append(F.when(F.col("_rn") == 1, F.col("_prev_last")[f"_c{i}"])
                     .otherwise(F.col(f"_lag_{c}")).alias(prefix + c))
     if position:
         cols.append((F.col("_rn") + F.col("_off")).cast("long").alias(position))
