@@ -52,7 +52,9 @@ def delivery_latency_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted acknowledgement delay for every delivered message.
 
     The target is ``log1p`` of the non-negative delay in seconds (delays are
-    heavy-tailed); predictions are transformed back to seconds.
+    heavy-tailed); predictions are transformed back to seconds. Regularisation
+    is strong because creation-time features explain little of the delay; the
+    model then stays close to the typical delay rather than chasing noise.
     """
     m = unique_messages(spark, root, ["id", "topic", "key", "payload", "created_at", "headers"])
     acks = first_ack(deliveries(spark, root)).select("id", "first_delivered_at")
@@ -60,7 +62,7 @@ def delivery_latency_model(spark: SparkSession, root: str) -> DataFrame:
     data = message_features(delivered).join(
         delivered.select("id", seconds_between("first_delivered_at", "created_at").alias("latency_s")), "id")
     data = data.withColumn("label", F.log1p(F.greatest(F.col("latency_s"), F.lit(0.0))))
-    model = _pipeline(LinearRegression(featuresCol="features", labelCol="label", regParam=0.01)).fit(
+    model = _pipeline(LinearRegression(featuresCol="features", labelCol="label", regParam=0.3)).fit(
         data.where(~F.col("is_holdout")))
     pred = model.transform(data)
     return pred.select("id", "topic", "latency_s",
