@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relayspark.schemas import MESSAGE, MESSAGE_COLUMNS
 from relayspark.sources.messages import as_messages
@@ -138,11 +139,20 @@ def dedup_messages(messages: DataFrame, *, within: str | None = None,
 
 def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per message id, projected to ``columns`` before the shuffle so
-    that wide payloads are not carried when they are not needed."""
+    that wide payloads are not carried when they are not needed.
+
+    Copies of one id are identical in every column, so without a map column
+    the projection is grouped on all its columns, which Spark runs as a hash
+    aggregation; with a map column (not groupable) it keeps the first row
+    per id through a sort-based aggregation.
+    """
     cols = columns or list(messages.columns)
     if "id" not in cols:
         cols = ["id", *cols]
-    return messages.select(*cols).dropDuplicates(["id"])
+    projected = messages.select(*cols)
+    if any(isinstance(f.dataType, T.MapType) for f in projected.schema.fields):
+        return projected.dropDuplicates(["id"])
+    return projected.distinct()
 
 
 def entity_account_id(key) -> Column:
