@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from relayspark.session import checkpoint_root
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return it with short lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -33,7 +33,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-    e = _cut(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    e = cut_lineage(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
 
     def large_star(g: DataFrame) -> DataFrame:
         m = g.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -49,7 +49,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         return out.unionByName(out.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
     while True:
-        nxt = _cut(small_star(large_star(e)).distinct())
+        nxt = cut_lineage(small_star(large_star(e)).distinct())
         changed = (nxt.exceptAll(e).limit(1).count() > 0) or (e.exceptAll(nxt).limit(1).count() > 0)
         e = nxt
         if not changed:
@@ -72,15 +72,15 @@ def _resolve(state: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFram
         hit = state.join(resolved.select(F.col("id").alias("ptr"), F.col("root_id").alias("_r"),
                                          F.col("depth").alias("_d")), "ptr")
         newly = hit.select("id", F.col("_r").alias("root_id"), (F.col("dist") + F.col("_d")).alias("depth"))
-        newly = _cut(newly)
+        newly = cut_lineage(newly)
         if newly.limit(1).count() == 0:
             return resolved, state
-        resolved = _cut(resolved.unionByName(newly))
+        resolved = cut_lineage(resolved.unionByName(newly))
         rest = state.join(newly.select("id"), "id", "left_anti")
         jumped = rest.join(
             rest.select(F.col("id").alias("pid"), F.col("ptr").alias("pptr"), F.col("dist").alias("pdist")),
             F.col("ptr") == F.col("pid"), "left")
-        state = _cut(jumped.select(
+        state = cut_lineage(jumped.select(
             "id",
             F.when(F.col("pid").isNull(), F.col("ptr")).otherwise(F.col("pptr")).alias("ptr"),
             F.when(F.col("pid").isNull(), F.col("dist")).otherwise(F.col("dist") + F.col("pdist")).alias("dist")))
@@ -99,7 +99,7 @@ def chase_parents(nodes: DataFrame) -> DataFrame:
                                                           F.lit(0).cast("long").alias("depth"))
     state = nodes.where(F.col("parent").isNotNull()).select(
         "id", F.col("parent").alias("ptr"), F.lit(1).cast("long").alias("dist"))
-    resolved, stuck = _resolve(_cut(state), _cut(roots))
+    resolved, stuck = _resolve(cut_lineage(state), cut_lineage(roots))
     n_stuck = stuck.count()
     if n_stuck == 0:
         return resolved.select("id", "root_id", F.col("depth").cast("int").alias("depth"),
@@ -109,19 +109,19 @@ def chase_parents(nodes: DataFrame) -> DataFrame:
     # covers its whole cycle.
     cyc = nodes.join(stuck.select("id"), "id").select(
         "id", F.col("parent").alias("ptr"), F.col("id").alias("segmin"))
-    cyc = _cut(cyc)
+    cyc = cut_lineage(cyc)
     steps = 1
     while steps < n_stuck:
         other = cyc.select(F.col("id").alias("pid"), F.col("ptr").alias("pptr"), F.col("segmin").alias("pmin"))
-        cyc = _cut(cyc.join(other, F.col("ptr") == F.col("pid")).select(
+        cyc = cut_lineage(cyc.join(other, F.col("ptr") == F.col("pid")).select(
             "id", F.col("pptr").alias("ptr"), F.least("segmin", "pmin").alias("segmin")))
         steps *= 2
     on_cycle = cyc.select(F.col("ptr").alias("id")).distinct()
     cycle_min = on_cycle.join(cyc, "id").select("id", F.col("segmin").alias("root_id"))
-    cycle_roots = _cut(cycle_min.select("id", "root_id", F.lit(0).cast("long").alias("depth")))
+    cycle_roots = cut_lineage(cycle_min.select("id", "root_id", F.lit(0).cast("long").alias("depth")))
     tails = nodes.join(stuck.select("id"), "id").join(on_cycle, "id", "left_anti").select(
         "id", F.col("parent").alias("ptr"), F.lit(1).cast("long").alias("dist"))
-    tail_resolved, _ = _resolve(_cut(tails), cycle_roots)
+    tail_resolved, _ = _resolve(cut_lineage(tails), cycle_roots)
     out = resolved.select("id", "root_id", "depth", F.lit(False).alias("on_cycle")).unionByName(
         tail_resolved.join(on_cycle.withColumn("on_cycle", F.lit(True)), "id", "left").select(
             "id", "root_id", "depth", F.coalesce("on_cycle", F.lit(False)).alias("on_cycle")))
@@ -142,7 +142,7 @@ def descendant_counts(nodes: DataFrame, chains: DataFrame) -> DataFrame:
     on_cycle = chains.where("on_cycle").select("id")
     forest = nodes.join(on_cycle.withColumn("_c", F.lit(True)), "id", "left").select(
         "id", F.when(F.col("_c").isNull(), F.col("parent")).alias("anc"))
-    state = _cut(forest.select("id", "anc", F.lit(1).cast("long").alias("d")))
+    state = cut_lineage(forest.select("id", "anc", F.lit(1).cast("long").alias("d")))
     while state.where(F.col("anc").isNotNull()).limit(1).count() > 0:
         contrib = state.where(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("id")).agg(
             F.sum("d").alias("add"))
@@ -151,7 +151,7 @@ def descendant_counts(nodes: DataFrame, chains: DataFrame) -> DataFrame:
                .join(up, F.col("anc") == F.col("_aid"), "left")
                .select("id", F.col("_aanc").alias("anc"),
                        (F.col("d") + F.coalesce("add", F.lit(0))).alias("d")))
-        state = _cut(nxt)
+        state = cut_lineage(nxt)
     sizes = chains.groupBy("root_id").agg(F.count(F.lit(1)).alias("_size"))
     cyc = chains.where("on_cycle").join(sizes, "root_id").select("id", (F.col("_size") - 1).alias("_cn"))
     return state.join(cyc, "id", "left").select(

@@ -63,12 +63,12 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     """Add ``prev_<c>`` (value of ``c`` in the previous row of the same key in
     ``order``) for every ``c`` in ``carry``, and optionally a 1-based
     ``position`` within the key. ``order`` must be unique within a key."""
-    d = with_range(df, order[0], n_ranges)
+    base = with_range(df, order[0], n_ranges)
     w_local = Window.partitionBy(*keys, _B).orderBy(*order)
-    d = d.withColumn("_rn", F.row_number().over(w_local))
+    d = base.withColumn("_rn", F.row_number().over(w_local))
     for c in carry:
         d = d.withColumn(f"_lag_{c}", F.lag(c).over(w_local))
-    summary = d.groupBy(*keys, _B).agg(
+    summary = base.groupBy(*keys, _B).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                        *[F.col(c).alias(f"_c{i}") for i, c in enumerate(carry)])).alias("_last"),
@@ -101,12 +101,13 @@ def with_running(df: DataFrame, keys: list[str], order: list[str],
     count). ``order`` must be unique within a key.
     """
     fn = {"sum": F.sum, "max": F.max, "count": F.count}
-    d = with_range(df, order[0], n_ranges)
+    base = with_range(df, order[0], n_ranges)
     w_local = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
+    d = base
     for name, (f, c) in aggs.items():
         d = d.withColumn(f"_loc_{name}", fn[f](c).over(w_local))
-    summary = d.groupBy(*keys, _B).agg(
+    summary = base.groupBy(*keys, _B).agg(
         *[fn[f](c).alias(f"_tot_{name}") for name, (f, c) in aggs.items()])
     w_s = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carried = []

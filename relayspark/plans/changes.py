@@ -54,7 +54,10 @@ def versions(spark: SparkSession, root: str) -> DataFrame:
     snap = snapshot(spark, root).select(
         "account_id", F.lit(None).cast("long").alias("from_seq"), F.lit(None).cast("string").alias("op"),
         F.lit(False).alias("deleted"), *ROW_FIELDS, F.col("updated_at").alias("_time"))
-    ch = unique_accepted(spark, root).where(F.col("account_id").isNotNull())
+    # Decoded once and written to the checkpoint folder: the version table is
+    # read by several branches (quantile ranges, windows, summaries).
+    from relayspark.operators.graph import cut_lineage
+    ch = cut_lineage(unique_accepted(spark, root).where(F.col("account_id").isNotNull()))
     dele = F.col("op") == "d"
     ch = ch.select(
         "account_id", F.col("seq").alias("from_seq"), "op", dele.alias("deleted"),
