@@ -15,10 +15,12 @@ from pyspark.sql import types as T
 from relayspark.schemas import MESSAGE, MESSAGE_COLUMNS
 from relayspark.sources.messages import as_messages
 
-# JSON options for payloads: keep NULL fields and all six fractional digits.
+# JSON options for payloads: keep NULL fields, write timestamps in UTC with
+# all six fractional digits whatever the session time zone.
 PAYLOAD_JSON_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
 }
 
 
