@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayspark.session import checkpoint_root
+from relayspark.session import Scratch, checkpoint_root
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -21,40 +21,44 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """A count and two order-free hash sums that tell whether an edge set changed."""
+    h = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.shiftright(h, 24))).first())
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component`` where ``component`` is the smallest id in the connected
     component, for undirected ``edges(src, dst)`` over ``vertices(id)``.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014) until the edge set is stable;
-    each round is one aggregation and one join on the node. A high-degree node
-    is aggregated map-side and its join partition is split by adaptive
-    execution, so hubs do not bottleneck a task.
+    Components in MapReduce and Beyond", 2014) until the edge set is stable.
+    Edges are kept once, larger id first. The smallest neighbour per node is
+    written out before it is joined, so that both join sides are shuffled and
+    adaptive execution can split the edges of a hub.
     """
-    e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).where(
-        F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-    e = cut_lineage(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-
-    def large_star(g: DataFrame) -> DataFrame:
-        m = g.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        out = g.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        return out.unionByName(out.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-    def small_star(g: DataFrame) -> DataFrame:
-        low = g.where(F.col("v") <= F.col("u"))
-        m = low.groupBy("u").agg(F.min("v").alias("m"))
-        out = low.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-            m.select("u", F.col("m").alias("v")))
-        out = out.where(F.col("u") != F.col("v"))
-        return out.unionByName(out.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-    while True:
-        nxt = cut_lineage(small_star(large_star(e)).distinct())
-        changed = (nxt.exceptAll(e).limit(1).count() > 0) or (e.exceptAll(nxt).limit(1).count() > 0)
-        e = nxt
-        if not changed:
+    scratch = Scratch(edges.sparkSession, "components")
+    current = scratch.store(
+        edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("u") != F.col("v"))).distinct())
+    before = _digest(current)
+    while before[0]:
+        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = scratch.store(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+        large = scratch.store(
+            both.where(F.col("v") > F.col("u")).join(low, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = scratch.store(large.groupBy("u").agg(F.min("v").alias("m")))
+        small = scratch.store(
+            large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(least.select("u", F.col("m").alias("v")))
+            .where(F.col("u") != F.col("v")).distinct())
+        scratch.drop(current, low, large, least)
+        current, after = small, _digest(small)
+        if after == before:
             break
-    label = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+        before = after
+    label = current.groupBy("u").agg(F.min("v").alias("component"))
     return vertices.select("id").distinct().join(label, vertices["id"] == label["u"], "left").select(
         "id", F.coalesce("component", "id").alias("component"))
 

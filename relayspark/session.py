@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "relayspark",
@@ -34,24 +34,51 @@ def build_session(master: str | None = None, app_name: str = "relayspark",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below this folder,
     which on a cluster must be shared storage reachable by every executor. When
-    the setting is missing and Spark runs in local mode, a fresh local folder is
-    created and registered; on a cluster a missing setting is an error.
+    the setting is missing, local mode registers a fresh local folder, since its
+    only executor is the driver; on a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not (sc.master or "").startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    root = tempfile.mkdtemp(prefix="relayspark-")
-    sc.setCheckpointDir(root)
+    if not (sc.master or "").startswith("local") or "cluster" in sc.master:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="relayspark-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class Scratch:
+    """Intermediate tables of one job, written below the checkpoint folder.
+
+    ``store`` cuts lineage: a lost executor costs a re-read, not a recomputation.
+    A table read back has no known partitioning, so Spark shuffles it for a join
+    and adaptive execution can split a hot key. ``drop`` removes a table that
+    this object wrote once nothing reads it any more.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._root = work_path(spark, name)
+        self._paths: dict[int, str] = {}
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = f"{self._root}/{len(self._paths)}"
+        df.write.option("compression", "zstd").parquet(path)
+        out = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[len(self._paths)] = path
+        out._scratch_path = path
+        return out
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table in tables:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(table._scratch_path)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
