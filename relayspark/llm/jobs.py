@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayspark.llm import language
+from relayspark.llm import language, simhash_dedup
 from relayspark.llm.text import read, share
 
 
@@ -20,3 +20,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language.identify(model, F.col("text")).alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", F.col("p.mixture").alias("languages"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: three-word shingles, two bits."""
+    found = simhash_dedup.near_duplicates(read(spark, root, "documents"), shingle=3, max_bits=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
