@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayspark.llm import language, simhash_dedup
+from relayspark.llm import decontamination, language, simhash_dedup
 from relayspark.llm.text import read, share
 
 
@@ -26,3 +26,9 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: three-word shingles, two bits."""
     found = simhash_dedup.near_duplicates(read(spark, root, "documents"), shingle=3, max_bits=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document and benchmark item that it holds, as a copy or with a few words changed."""
+    found = decontamination.find_benchmark_passages(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return found.select("doc_id", "item_id", "similarity")
