@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayspark.llm import decontamination, language, simhash_dedup
-from relayspark.llm.text import read, share
+from relayspark.llm import decontamination, language, packing, simhash_dedup
+from relayspark.llm.text import read, share, vocabulary
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -32,3 +32,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document and benchmark item that it holds, as a copy or with a few words changed."""
     found = decontamination.find_benchmark_passages(read(spark, root, "documents"), read(spark, root, "benchmark"))
     return found.select("doc_id", "item_id", "similarity")
+
+
+def packed_documents(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
+    """All documents packed into windows of 1,024 tokens; each piece with the CRC-32 of its ids."""
+    pieces = packing.pack(read(spark, root, "documents"), ranks_path or vocabulary("byte_bpe_50k.tiktoken"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,11 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def share(key: str, modulus: int, remainder: int) -> Column:
     """True for the rows whose key, written as text, has that CRC-32 remainder; false for a null key."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % modulus == remainder, F.lit(False))
