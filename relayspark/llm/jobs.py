@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayspark.llm import decontamination, language, packing, simhash_dedup
+from relayspark.llm import decontamination, language, packing, personal_data, simhash_dedup
 from relayspark.llm.text import read, share, vocabulary
 
 
@@ -38,3 +38,10 @@ def packed_documents(spark: SparkSession, root: str, ranks_path: str | None = No
     """All documents packed into windows of 1,024 tokens; each piece with the CRC-32 of its ids."""
     pieces = packing.pack(read(spark, root, "documents"), ranks_path or vocabulary("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the checked spans, and all spans."""
+    docs = read(spark, root, "documents")
+    model = personal_data.train(docs)
+    return docs.select("doc_id", personal_data.detect(model, F.col("text")).alias("p")).select("doc_id", "p.*")
