@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayspark.llm import decontamination, language, packing, personal_data, simhash_dedup
+from relayspark.llm import decontamination, language, lm_scoring, packing, personal_data, simhash_dedup
 from relayspark.llm.text import read, share, vocabulary
 
 
@@ -45,3 +45,11 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents")
     model = personal_data.train(docs)
     return docs.select("doc_id", personal_data.detect(model, F.col("text")).alias("p")).select("doc_id", "p.*")
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model learned from four fifths of them, beside a word-count baseline."""
+    held_out = share("doc_id", 5, 1)
+    scored = lm_scoring.score(read(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
