@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayspark.llm import decontamination, language, lm_scoring, packing, personal_data, simhash_dedup
+from relayspark.llm import (decontamination, embedding_dedup, language, lm_scoring, packing, personal_data,
+                            simhash_dedup)
 from relayspark.llm.text import read, share, vocabulary
 
 
@@ -53,3 +54,8 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = lm_scoring.score(read(spark, root, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of every embedding at a cosine of 0.9 or more."""
+    return embedding_dedup.near_duplicates(read(spark, root, "embeddings"), cosine=0.9)
