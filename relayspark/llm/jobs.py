@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayspark.llm import (decontamination, embedding_dedup, language, lm_scoring, packing, personal_data,
-                            simhash_dedup)
+from relayspark.llm import (decontamination, embedding_dedup, html_extraction, language, lm_scoring, packing, personal_data,
+                            simhash_dedup, url_filter)
 from relayspark.llm.text import read, share, vocabulary
 
 
@@ -59,3 +59,25 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.9 or more."""
     return embedding_dedup.near_duplicates(read(spark, root, "embeddings"), cosine=0.9)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    pages = html_extraction.extract(read(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+#: The longest that fits decides.
+URL_RULES = [
+    url_filter.Rule("com", "/", "allow"),
+    url_filter.Rule("example.com", "/en/", "block"),
+    url_filter.Rule("www.example.com", "/en/", "allow"),
+    url_filter.Rule("net", "/es/", "block"),
+    url_filter.Rule("net", "/fr/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or by the links of its host."""
+    pages = read(spark, root, "pages").select("page_id", "url", "html")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")

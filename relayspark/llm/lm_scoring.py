@@ -281,7 +281,6 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     frequent = table.where(F.col("n") > FREQUENT * train_tokens).toPandas()
     lookup = spark.sparkContext.broadcast((dict(zip(frequent["word"].map(bytes), range(len(frequent)))),
                                            frequent["base"].to_numpy(), frequent["score"].to_numpy()))
-    kind = docs.schema[doc_id].dataType.simpleString()
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places, base, logp = lookup.value
@@ -309,9 +308,10 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
                 row += len(texts)
 
     sums = scratch.store(
-        docs.select(F.col(doc_id).alias("doc_id"), learn.alias("learned"), F.col(text).alias("text"))
-        .mapInPandas(add_up, f"row long, doc_id {kind}, learned boolean, n_tokens long, base double, score double, "
-                             "n_known long, word binary, times long"))
+        docs.select(F.col(doc_id).cast("string").alias("doc_id"), learn.alias("learned"), F.col(text).alias("text"))
+        .mapInPandas(add_up, "row long, doc_id string, learned boolean, n_tokens long, base double, score double, "
+                             "n_known long, word binary, times long")
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema[doc_id].dataType)))
     rare = (sums.where(F.col("word").isNotNull()).select("row", "word", "times").join(table, "word")
             .groupBy("row").agg(F.sum(F.col("times") * F.col("base")).alias("rare_base"),
                                 F.sum(F.col("times") * F.col("score")).alias("rare_score"),

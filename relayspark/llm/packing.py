@@ -82,10 +82,10 @@ def pack(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "
                 before = totals[-1]
                 yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "part": part, "before": totals[:-1], "ids": ids})
 
-    kind = docs.schema[doc_id].dataType.simpleString()
     tokens = Scratch(docs.sparkSession, "packing").store(
-        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-        .mapInPandas(tokenise, f"doc_id {kind}, part int, before long, ids binary"))
+        docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).alias("text"))
+        .mapInPandas(tokenise, "doc_id string, part int, before long, ids binary")
+        .withColumn("doc_id", F.col("doc_id").cast(docs.schema[doc_id].dataType)))
     totals = tokens.groupBy("part").agg(F.max(F.col("before") + F.length("ids") / 4).cast("long").alias("n")).orderBy(
         "part").collect()
     base = dict(zip((r.part for r in totals), accumulate((r.n for r in totals), initial=0)))
