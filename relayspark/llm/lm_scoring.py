@@ -32,13 +32,13 @@ from relayspark.llm.text import slices, words
 from relayspark.session import Scratch
 
 #: Bytes of context. A context and its symbol are packed in one 64-bit code, with their length above bit 56.
-ORDER = 5
-#: Trie entries the driver and each task hold, at 16 bytes each.
-MAX_ENTRIES = 4_000_000
+ORDER = 4
+#: Trie entries, and joints, that the driver and each task hold, at 16 bytes each.
+MAX_ENTRIES = 1_000_000
 #: Words at least this frequent are looked up in the tasks: at most 1 / FREQUENT of them can exist.
-FREQUENT = 2e-6
+FREQUENT = 1e-6
 #: Distinct words that a counting task holds before it passes them on.
-HELD_WORDS = 300_000
+HELD_WORDS = 500_000
 END = b""
 
 
@@ -137,14 +137,16 @@ def _joints(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
     The first word of a text has an empty word before it.
     """
     tokens = [t for text in texts for t in text]
-    starts, gram, length = _grams(tokens)
-    known = np.minimum(length[starts] - 2, 3)
+    sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
+    text = np.frombuffer(b"   " + b" ".join(tokens) + b"  ", dtype=np.uint8)
+    starts = 3 + np.cumsum(sizes + 1) - sizes - 1
+    known = np.minimum(np.append(0, sizes[:-1]), 3)
     known[np.cumsum([0, *map(len, texts[:-1])])] = 0
-    tail = (gram[starts] >> np.uint64(8)) & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF], dtype=np.uint64)[known]
-    one = gram[starts + 1] & np.uint64(0xFF)
-    two = gram[np.minimum(starts + 2, len(gram) - 1)] & np.uint64(0xFFFF)
-    head = np.where(one == 32, one, two).astype(np.int64)
-    return tokens, ((tail.astype(np.int64) | known << 24) << 16) | head
+    code = known.copy()
+    for back in (3, 2, 1):
+        code = code << 8 | np.where(known >= back, text[starts - 1 - back], 0)
+    head = np.where(sizes > 0, text[starts].astype(np.int64) << 8 | text[starts + 1], 32)
+    return tokens, code << 16 | head
 
 
 @dataclass(frozen=True)
@@ -237,8 +239,8 @@ def train(counted: DataFrame) -> Trie:
         found = scratch.store(found.withColumn("code", F.when((F.col("n") < floor) & (size > 1), shorter)
                                                .otherwise(F.col("code"))).groupBy("code").agg(total))
         floor *= 2
-    rows = found.toPandas()
-    return build_trie(rows["code"].to_numpy(dtype=np.int64).view(np.uint64), rows["n"].to_numpy())
+    rows = found.toArrow()
+    return build_trie(rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy())
 
 
 def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -258,8 +260,8 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     pairs, floor = both.where(F.col("joint").isNotNull()).select("joint", "n"), 1
     while pairs.where(F.col("n") >= floor).count() > MAX_ENTRIES:
         floor *= 2
-    pairs = pairs.where(F.col("n") >= floor).toPandas()
-    near = build_joints(pairs["joint"].to_numpy(dtype=np.int64), pairs["n"].to_numpy())
+    pairs = pairs.where(F.col("n") >= floor).toArrow()
+    near = build_joints(pairs["joint"].to_numpy(), pairs["n"].to_numpy())
     near = spark.sparkContext.broadcast((near.pairs, near.factor, near.tails, near.escape))
     model = train(counted)
     arrays = spark.sparkContext.broadcast((model.grams, model.seen, model.contexts, model.escape))
