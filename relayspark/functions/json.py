@@ -19,8 +19,17 @@ def _col(c) -> Column:
 
 
 def parse(text) -> Column:
-    """VARIANT of ``text``; NULL for NULL, blank or invalid JSON text."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of ``text``; NULL for NULL, blank or invalid JSON text, also if only its beginning is valid.
+
+    ``try_parse_json`` stops after the first value. Inside an array, anything
+    that follows is either invalid or a second element. Only a text that closes
+    the array itself gets past that, and it is invalid as a field of an object.
+    """
+    t = _col(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    whole = ~F.contains(t, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    return F.when(F.try_variant_get(listed, "$[1]", "variant").isNull() & whole,
+                  F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def path_of(name: str) -> str:

@@ -161,7 +161,7 @@ def entity_account_id(key) -> Column:
     """Account id parsed from an entity key of the exact form ``acct-<digits>``;
     NULL for any other key (no trimming or case folding)."""
     k = _col(key)
-    return F.when(k.rlike(r"^acct-[0-9]+$"), F.substring(k, 6, 1 << 20).try_cast("long"))
+    return F.when(k.rlike(r"^acct-[0-9]+\z"), F.substring(k, F.lit(6), F.length(k)).try_cast("long"))
 
 
 __all__ = ["to_outbox", "with_headers", "merge_headers", "pending", "dedup_messages",

@@ -29,9 +29,8 @@ def _numeric(df: DataFrame, c: str) -> Column:
 
 
 def default_ranges(df: DataFrame) -> int:
-    """Number of ranges: the session's shuffle partition count, at least 8."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, n)
+    """Number of ranges that a hot key is split into; more partitions need no more of them."""
+    return 128
 
 
 def with_range(df: DataFrame, order_col: str, n_ranges: int | None = None) -> DataFrame:

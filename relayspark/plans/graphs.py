@@ -17,9 +17,11 @@ def causation_links(spark: SparkSession, root: str) -> DataFrame:
     m = unique_messages(spark, root, ["id", "topic", "headers"])
     cand = m.select("id", "topic", integer_text(F.try_element_at("headers", F.lit("causation_id"))).alias("_p"))
     known = m.select(F.col("id").alias("_k"))
-    j = cand.join(known, cand["_p"] == known["_k"], "left")
-    return j.select("id", "topic", F.when(F.col("_k").isNotNull() & (F.col("_p") != F.col("id")),
-                                          F.col("_p")).alias("parent"))
+    # Most messages name no cause; joined on NULL they would all meet in one task.
+    j = cand.where(F.col("_p").isNotNull()).join(known, F.col("_p") == F.col("_k"), "left")
+    caused = j.select("id", "topic", F.when(F.col("_k").isNotNull() & (F.col("_p") != F.col("id")),
+                                            F.col("_p")).alias("parent"))
+    return caused.unionByName(cand.where(F.col("_p").isNull()).select("id", "topic", F.col("_p").alias("parent")))
 
 
 def causation_chain_roots(spark: SparkSession, root: str) -> DataFrame:

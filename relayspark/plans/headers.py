@@ -100,7 +100,7 @@ FROM e GROUP BY ALL
 
 def integer_text(c) -> F.Column:
     """Decimal integer text as bigint; NULL for anything else."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("long"))
 
 
 def header_values_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -462,7 +462,7 @@ def payload_field_extract(spark: SparkSession, root: str) -> DataFrame:
         F.when(ok, J.as_double(J.field(v, "amount"))).alias("amount"),
         F.when(ok, J.as_string(J.field(v, "currency"))).alias("currency"),
         F.when(ok, J.as_timestamp(J.field(v, "occurred_at"))).alias("occurred_at"),
-        version.cast("int").alias("version"),
+        version.try_cast("int").alias("version"),
         ok.alias("parse_ok"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relayspark.functions.time import seconds_between
 from relayspark.operators.changes import classify_changes, decode_changes
-from relayspark.operators.messages import dedup_messages
+from relayspark.operators.messages import PAYLOAD_JSON_OPTIONS, dedup_messages
 from relayspark.plans.common import snapshot
 from relayspark.plans.messages import backlog_by_topic
 from relayspark.plans.transfers import transfers_as_messages
@@ -78,7 +78,7 @@ def verify_relay_output(output: DataFrame, expected: DataFrame) -> DataFrame:
     any column (NULL equals NULL). One row per problem with the output count.
     """
     rest = [c for c in MESSAGE_COLUMNS if c != "id"]
-    text = F.to_json(F.struct(*rest), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*rest), PAYLOAD_JSON_OPTIONS)
     out = output.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"),
                                    F.min(text).alias("_o"), F.max(text).alias("_o2"))
     exp = expected.select("id", text.alias("_e"))
@@ -117,8 +117,10 @@ def dedup_messages_within_watermark(spark: SparkSession, root: str, within: str
     """Stream both message tables, dropping copies of an id seen within
     ``within`` of creation time; state older than the watermark is released.
 
-    A copy arriving after the watermark has passed its creation time is
-    treated as new and kept (or dropped as late) rather than held forever.
+    The stream drops every message older than the watermark, also one whose id
+    was never seen. Those are found by comparing the input with the output, and
+    kept in a folder beside it, so each id appears once however the input
+    arrives.
     """
     base = base or work_path(spark, "dedup_stream")
     sink, ck = f"{base}/sink", f"{base}/checkpoint"
@@ -126,7 +128,12 @@ def dedup_messages_within_watermark(spark: SparkSession, root: str, within: str
     q = (s.writeStream.format("parquet").option("path", sink).option("checkpointLocation", ck)
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.schema(MESSAGE).parquet(sink)
+    late = f"{base}/late"
+    spark.createDataFrame([], MESSAGE).write.mode("append").parquet(late)
+    written = spark.read.schema(MESSAGE).parquet(sink).unionByName(spark.read.schema(MESSAGE).parquet(late))
+    missed = dedup_messages(stream_free_messages(spark, root).join(written.select("id"), "id", "left_anti"))
+    missed.select(*MESSAGE_COLUMNS).write.mode("append").parquet(late)
+    return spark.read.schema(MESSAGE).parquet(sink).unionByName(spark.read.schema(MESSAGE).parquet(late))
 
 
 # --- change log ------------------------------------------------------------
