@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from relayspark.functions.time import seconds_between
-from relayspark.operators.changes import classify_changes, decode_changes
+from relayspark.functions import json as J
+from relayspark.functions.time import MICROS_PER_MINUTE, floor_micros, seconds_between
+from relayspark.operators.changes import apply_changes, decode_changes
 from relayspark.operators.messages import PAYLOAD_JSON_OPTIONS, dedup_messages
 from relayspark.plans.common import snapshot
-from relayspark.plans.messages import backlog_by_topic
+from relayspark.plans.messages import backlog_by_topic, payload_violation
 from relayspark.plans.transfers import transfers_as_messages
-from relayspark.schemas import ACCOUNT_COLUMNS, ACCOUNT_FIELDS, DECODED_CHANGE, MESSAGE, MESSAGE_COLUMNS, RAW_CHANGE
+from relayspark.schemas import ACCOUNT, ACCOUNT_COLUMNS, ACCOUNT_FIELDS, DECODED_CHANGE, MESSAGE, MESSAGE_COLUMNS
 from relayspark.session import work_path
 from relayspark.sources.messages import stream_messages
 from relayspark.sources.tables import read_table, stream_table
+from relayspark.streaming.parts import read_parts, write_parts
 from relayspark.streaming.relay import relay
 
 
@@ -46,12 +48,6 @@ def stop_mid_batch(query: StreamingQuery, timeout_s: float = 120.0) -> None:
     query.stop()
 
 
-def _final_watermark(query: StreamingQuery):
-    p = query.lastProgress or {}
-    wm = (p.get("eventTime") or {}).get("watermark")
-    return wm
-
-
 # --- relay -----------------------------------------------------------------
 
 RELAY_HORIZON = "31 days"
@@ -156,119 +152,108 @@ def change_log_stream_decode(spark: SparkSession, root: str, base: str | None =
     return spark.read.schema(DECODED_CHANGE).parquet(f"{base}/changes")
 
 
-def _latest_version(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
-    """Path of the newest committed ``v=<n>`` subfolder of ``folder``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        n = int(name[2:])
-        if before is not None and n >= before:
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            continue
-        if best is None or n > best[0]:
-            best = (n, st.getPath().toString())
-    return best[1] if best else None
-
-
 def account_replica_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Keep the account replica current from the change log read as a stream.
 
-    A streaming aggregation keeps, per account, the change with the highest
-    seq seen so far (deletes included) in the state store, so late older
-    changes never win. Each micro-batch's updated keys are merged into the
-    replica, written as a new version ``v=<batch>`` beside the old ones; a
-    replayed batch rewrites the same version from the same predecessor, so
-    retries are idempotent. Rejected lines go to a quarantine sink.
+    Each batch stores its last change per account, deletes included; reading
+    merges them with the snapshot, where the highest seq wins in whatever order
+    changes arrived. Rejected lines go to a quarantine sink.
     """
     base = base or work_path(spark, "replica_stream")
-    replica_dir = f"{base}/replica"
-    snap = snapshot(spark, root).select(*ACCOUNT_COLUMNS)
     changes, rejects = decode_changes(stream_table(spark, root, "account_changes"))
-    winners = (changes.where(F.col("account_id").isNotNull())
-               .groupBy("account_id")
-               .agg(F.max_by(F.struct("seq", (F.col("op") == "d").alias("deleted"), *ACCOUNT_FIELDS),
-                             F.col("seq")).alias("w")))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(spark, replica_dir, before=batch_id)
-        current = spark.read.parquet(prev) if prev else snap
-        upd = batch.select("account_id", "w.*")
-        kept = current.join(upd.select("account_id"), "account_id", "left_anti")
-        live = upd.where(~F.col("deleted")).select(*ACCOUNT_COLUMNS)
-        kept.unionByName(live).write.mode("overwrite").parquet(f"{replica_dir}/v={batch_id}")
-
-    q1 = (winners.writeStream.outputMode("update").foreachBatch(merge)
-          .option("checkpointLocation", f"{base}/ck_replica").trigger(availableNow=True).start())
-    q2 = (rejects.writeStream.format("parquet").option("path", f"{base}/quarantine")
-          .option("checkpointLocation", f"{base}/ck_quarantine").trigger(availableNow=True).start())
-    run_to_end(q1)
-    run_to_end(q2)
-    latest = _latest_version(spark, replica_dir)
-    return spark.read.parquet(latest).select(*ACCOUNT_COLUMNS) if latest else snap
+    row = F.struct("seq", "op", *ACCOUNT_FIELDS)
+
+    def winners(batch: DataFrame) -> DataFrame:
+        return (batch.where(F.col("account_id").isNotNull()).groupBy("account_id")
+                .agg(F.max_by(row, "seq").alias("w")).select("account_id", "w.*"))
 
+    write_parts(changes, f"{base}/replica", winners=winners)
+    run_to_end(rejects.writeStream.format("parquet").option("path", f"{base}/quarantine")
+               .option("checkpointLocation", f"{base}/ck_quarantine").trigger(availableNow=True).start())
+    fields = ", ".join(f"{f} {ACCOUNT[f].dataType.simpleString()}" for f in ACCOUNT_FIELDS)
+    stored = read_parts(spark, f"{base}/replica", "winners", f"account_id bigint, seq bigint, op string, {fields}")
+    return apply_changes(snapshot(spark, root).select(*ACCOUNT_COLUMNS), stored, ["account_id"])
 
-def change_stream_windowed_counts(spark: SparkSession, root: str, delay: str = "7 hours",
-                                  base: str | None = None) -> DataFrame:
+
+def change_stream_windowed_counts(spark: SparkSession, root: str, delay_hours: int = 7, base: str | None = None,
+                                  closed_only: bool = False) -> DataFrame:
     """Ten-minute counts of accepted changes per operation by capture time.
 
-    Windows are emitted in append mode once the watermark passes their end.
-    Windows still open when the input ends (within ``delay`` of the newest
-    capture time) are reported from a batch pass over their lines, so the
-    result covers all input.
+    Batches store counts per window, operation and account, so accounts that
+    return in a later batch are counted once. With ``closed_only``, windows
+    that ended less than ``delay_hours`` before the newest change are held back.
     """
     base = base or work_path(spark, "change_windows")
-    sink = f"{base}/sink"
-
-    def counts(df: DataFrame) -> DataFrame:
-        return df.groupBy(F.window("captured_at", "10 minutes").alias("w"), "op").agg(
-            F.count(F.lit(1)).alias("n_changes"),
-            F.size(F.collect_set("account_id")).cast("long").alias("n_accounts")).select(
-            F.col("w.start").alias("window_start"), "op", "n_changes", "n_accounts")
-
     changes, _ = decode_changes(stream_table(spark, root, "account_changes"))
-    q = (counts(changes.withWatermark("captured_at", delay)).writeStream.format("parquet")
-         .option("path", sink).option("checkpointLocation", f"{base}/ck").outputMode("append")
-         .trigger(availableNow=True).start())
-    run_to_end(q)
-    closed = spark.read.parquet(sink)
-    wm = _final_watermark(q)
-    batch_changes, _ = decode_changes(read_table(spark, root, "account_changes"))
-    open_rows = counts(batch_changes)
-    if wm:
-        open_rows = open_rows.join(closed.select("window_start", "op"), ["window_start", "op"], "left_anti")
-    return closed.select("window_start", "op", "n_changes", "n_accounts").unionByName(open_rows)
-
-
-def topic_sliding_volume_stream(spark: SparkSession, root: str, delay: str = "11 days",
-                                base: str | None = None) -> DataFrame:
-    """Per-topic message counts over one-hour windows sliding every 15 minutes,
-    copies of an id counted once; closed windows stream out in append mode and
-    windows still open at the end of the input come from a batch pass."""
+    window = floor_micros("captured_at", 10 * MICROS_PER_MINUTE).alias("window_start")
+    write_parts(changes, base, counts=lambda batch: batch.groupBy(window, "op", "account_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("captured_at").alias("newest")))
+    counts = read_parts(spark, base, "counts",
+                        "window_start timestamp, op string, account_id bigint, n bigint, newest timestamp")
+    if closed_only:
+        watermark = F.lit(counts.agg(F.max("newest")).first()[0]) - F.make_dt_interval(hours=F.lit(delay_hours))
+        counts = counts.where(F.col("window_start") + F.expr("INTERVAL 10 MINUTES") <= watermark)
+    return (counts.groupBy("window_start", "op", "account_id").agg(F.sum("n").alias("n"))
+            .groupBy("window_start", "op").agg(F.sum("n").alias("n_changes"), F.count("account_id").alias("n_accounts")))
+
+
+def topic_sliding_volume_stream(spark: SparkSession, root: str, delay_hours: int = 264, base: str | None = None,
+                                closed_only: bool = False) -> DataFrame:
+    """Per-topic message counts over one-hour windows sliding every 15 minutes, copies of an id counted once.
+
+    Batches store counts per quarter of an hour; a window is the sum of four.
+    The state store keeps every id seen, since a copy may come at any time.
+    With ``closed_only``, windows that ended less than ``delay_hours`` before
+    the newest message are held back.
+    """
     base = base or work_path(spark, "sliding_volume")
-    sink = f"{base}/sink"
-
-    def counts(df: DataFrame) -> DataFrame:
-        return df.groupBy("topic", F.window("created_at", "1 hour", "15 minutes").alias("w")).agg(
-            F.count(F.lit(1)).alias("n_messages")).select(
-            "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_messages")
-
-    s = dedup_messages(stream_messages(spark, root).select("id", "topic", "created_at"), within=delay)
-    q = (counts(s).writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", f"{base}/ck").outputMode("append").trigger(availableNow=True).start())
-    run_to_end(q)
-    closed = spark.read.parquet(sink)
-    batch = dedup_messages(stream_free_messages(spark, root).select("id", "topic", "created_at"))
-    open_rows = counts(batch).join(closed.select("topic", "window_start"), ["topic", "window_start"], "left_anti")
-    return closed.select("topic", "window_start", "window_end", "n_messages").unionByName(open_rows)
+    quarter = floor_micros("created_at", 15 * MICROS_PER_MINUTE).alias("quarter")
+    write_parts(stream_messages(spark, root).select("id", "topic", "created_at").dropDuplicates(["id"]), base,
+                counts=lambda batch: batch.groupBy("topic", quarter).agg(
+                    F.count(F.lit(1)).alias("n"), F.max("created_at").alias("newest")))
+    counts = read_parts(spark, base, "counts", "topic string, quarter timestamp, n bigint, newest timestamp")
+    starts = F.expr("sequence(quarter - INTERVAL 45 MINUTES, quarter, INTERVAL 15 MINUTES)")
+    windows = (counts.select("topic", F.explode(starts).alias("window_start"), "n")
+               .groupBy("topic", "window_start").agg(F.sum("n").alias("n_messages"))
+               .select("topic", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                       "n_messages"))
+    if closed_only:
+        watermark = F.lit(counts.agg(F.max("newest")).first()[0]) - F.make_dt_interval(hours=F.lit(delay_hours))
+        windows = windows.where(F.col("window_end") <= watermark)
+    return windows
+
+
+MONEY_TOPICS = {"settled": "transfer.settled", "reversed": "transfer.reversed", "fee": "fee.charged"}
+
+
+def account_money_read_model(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Money settled, reversed and charged per account and currency, kept current from the message stream.
+
+    The state store keeps every applied id, so a copy changes nothing in
+    whichever run it arrives. Messages with an invalid payload go to
+    ``<base>/quarantine`` with the reason.
+    """
+    base = base or work_path(spark, "money_model")
+    payload = J.parse("payload")
+    read = (stream_messages(spark, root).where(F.col("topic").isin(*MONEY_TOPICS.values())).dropDuplicates(["id"])
+            .select("id", "topic", "payload", payload_violation(payload, F.lit(True)).alias("reason"),
+                    J.as_long(J.field(payload, "account_id")).alias("account_id"),
+                    J.as_string(J.field(payload, "currency")).alias("currency"),
+                    J.as_double(J.field(payload, "amount")).alias("amount")))
+    sums = []
+    for name, topic in MONEY_TOPICS.items():
+        count = "n_fees" if name == "fee" else f"n_{name}"
+        sums += [F.count(F.when(F.col("topic") == topic, 1)).alias(count),
+                 F.sum(F.when(F.col("topic") == topic, F.col("amount")).otherwise(0.0)).alias(f"{name}_amount")]
+    write_parts(read, base,
+                totals=lambda batch: batch.where("reason IS NULL").groupBy("account_id", "currency").agg(
+                    *sums, F.max("id").alias("last_id")),
+                quarantine=lambda batch: batch.where("reason IS NOT NULL").select("id", "topic", "payload", "reason"))
+    totals = read_parts(spark, base, "totals",
+                        "account_id bigint, currency string, n_settled bigint, settled_amount double, n_reversed bigint, "
+                        "reversed_amount double, n_fees bigint, fee_amount double, last_id bigint")
+    return totals.groupBy("account_id", "currency").agg(
+        *[F.sum(c).alias(c) for c in totals.columns[2:-1]], F.max("last_id").alias("last_id"))
 
 
 # --- deliveries ------------------------------------------------------------
@@ -304,33 +289,24 @@ def delivery_latency_stream(spark: SparkSession, root: str, bound_hours: int = 1
 def pending_stream_monitor(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Live per-topic backlog while messages and acknowledgements both stream in.
 
-    Both streams are unioned into per-id status held in the state store (seen
-    as a message, acknowledged); after every batch the per-topic backlog is
-    recomputed from that state and written as a new version. An ack that
-    arrives before its message still counts, and copies change nothing.
+    Each batch stores what it tells about its ids: seen as a message,
+    acknowledged, or both. An ack that arrives before its message still counts,
+    and copies change nothing.
     """
     base = base or work_path(spark, "pending_monitor")
-    out_dir = f"{base}/backlog"
     m = stream_messages(spark, root).select(
-        "id", "topic", F.col("headers").isNotNull().alias("has_headers"),
-        F.lit(True).alias("is_msg"), F.lit(False).alias("is_ack"))
+        "id", "topic", F.col("headers").isNotNull().alias("has_headers"), F.lit(False).alias("is_ack"))
     a = stream_table(spark, root, "deliveries").where(F.col("message_id").isNotNull()).select(
         F.col("message_id").alias("id"), F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("boolean").alias("has_headers"), F.lit(False).alias("is_msg"), F.lit(True).alias("is_ack"))
-    status = m.unionByName(a).groupBy("id").agg(
-        F.max("is_msg").alias("is_msg"), F.max("is_ack").alias("is_ack"),
-        F.max("topic").alias("topic"), F.max("has_headers").alias("has_headers"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        pend = batch.where(F.col("is_msg") & ~F.col("is_ack")).select(
-            "id", "topic", F.when(F.col("has_headers"), F.create_map().cast("map<string,string>")).alias("headers"))
-        backlog_by_topic(pend).write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")
-
-    q = (status.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", f"{base}/ck").trigger(availableNow=True).start())
-    run_to_end(q)
-    latest = _latest_version(spark, out_dir)
-    return spark.read.parquet(latest)
+        F.lit(None).cast("boolean").alias("has_headers"), F.lit(True).alias("is_ack"))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(*[F.max(c).alias(c) for c in ("topic", "has_headers", "is_ack")])
+
+    write_parts(m.unionByName(a), base, status=merged)
+    status = merged(read_parts(spark, base, "status", "id bigint, topic string, has_headers boolean, is_ack boolean"))
+    return backlog_by_topic(status.where(F.col("topic").isNotNull() & ~F.col("is_ack")).select(
+        "id", "topic", F.when(F.col("has_headers"), F.create_map().cast("map<string,string>")).alias("headers")))
 
 
 # --- transfers -------------------------------------------------------------
@@ -353,9 +329,6 @@ def publish_transfers_stream(spark: SparkSession, root: str, base: str | None =
     return spark.read.schema(MESSAGE).parquet(outbox)
 
 
-__all__ = ["RAW_CHANGE", "classify_changes"]
-
-
 def _sql():
     from relayspark.plans import changes as c
     from relayspark.plans import messages as m
@@ -393,3 +366,20 @@ w AS (SELECT topic, time_bucket(INTERVAL 15 MINUTE, created_at) - k * INTERVAL 1
 SELECT topic, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_messages
 FROM w GROUP BY ALL
 """
+
+ACCOUNT_MONEY_READ_MODEL_SQL = f"""
+WITH m AS (SELECT id, topic, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM ({_m.UNIQUE_SQL}) u
+           WHERE topic IN ('transfer.settled', 'transfer.reversed', 'fee.charged')),
+v AS (SELECT id, topic, TRY_CAST(j->>'$.account_id' AS BIGINT) AS account_id, j->>'$.currency' AS currency,
+             TRY_CAST(j->>'$.amount' AS DOUBLE) AS amount
+      FROM m WHERE json_type(j, '$.account_id') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.currency') = 'VARCHAR'
+               AND json_type(j, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+SELECT account_id, currency,
+       count(*) FILTER (WHERE topic = 'transfer.settled') AS n_settled,
+       coalesce(sum(amount) FILTER (WHERE topic = 'transfer.settled'), 0) AS settled_amount,
+       count(*) FILTER (WHERE topic = 'transfer.reversed') AS n_reversed,
+       coalesce(sum(amount) FILTER (WHERE topic = 'transfer.reversed'), 0) AS reversed_amount,
+       count(*) FILTER (WHERE topic = 'fee.charged') AS n_fees,
+       coalesce(sum(amount) FILTER (WHERE topic = 'fee.charged'), 0) AS fee_amount, max(id) AS last_id
+FROM v WHERE account_id IS NOT NULL GROUP BY ALL
+"""

@@ -17,11 +17,14 @@ def data_root(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def duck(sql: str, root: str) -> pd.DataFrame:
+def duck(sql: str, root: str, tables: list[str] = TABLE_NAMES) -> pd.DataFrame:
+    """Rows of ``sql`` over ``tables`` of ``root``, each one file or a folder of files."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    for t in tables:
+        path = f"{root}/{t}.parquet"
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     return con.execute(sql).df()
 
 

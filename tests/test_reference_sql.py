@@ -7,7 +7,8 @@ import pytest
 from tests.oracle import compare, data_root
 
 MODULES = ["relayspark.plans.messages", "relayspark.plans.deliveries", "relayspark.plans.headers",
-           "relayspark.plans.transfers", "relayspark.plans.changes", "relayspark.streaming.jobs"]
+           "relayspark.plans.transfers", "relayspark.plans.changes", "relayspark.plans.audits",
+           "relayspark.plans.reports", "relayspark.streaming.jobs"]
 SHARED = {"UNIFIED_SQL", "UNIQUE_SQL", "CLASSIFIED_SQL"}
 
 
