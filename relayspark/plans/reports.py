@@ -121,7 +121,7 @@ def topic_volume_forecast(spark: SparkSession, root: str, split: str = FORECAST_
     strength = F.lit(prior * WEEK)
     expected = ((F.coalesce("own", F.lit(0)) + strength * F.col("share")) / (F.col("level") + strength)
                 * F.col("level") / F.lit(weeks))
-    grid = level.select("topic", "level", F.explode(F.sequence(F.lit(0), F.lit(WEEK - 1))).cast("long").alias("hour"))
+    grid = level.select("topic", "level", F.explode(F.expr(f"sequence(0L, {WEEK - 1}L)")).alias("hour"))
     return (grid.join(shares, F.col("hour") == F.col("slot")).drop("slot")
             .join(learned.withColumnRenamed("slot", "hour"), ["topic", "hour"], "left")
             .join(hours.where(F.col("hour").between(0, WEEK - 1)), ["topic", "hour"], "left")

@@ -100,7 +100,7 @@ def test_forecast_beats_a_constant_on_the_following_week(spark):
                count(*) FILTER (WHERE created_at >= '2025-03-01 00:00:00+00' AND created_at < '2025-03-25 00:00:00+00') / 576 AS level
         FROM ({UNIQUE_SQL}) m GROUP BY topic HAVING min(created_at) < '2025-03-25 00:00:00+00'""", root).set_index("topic")
     assert (rows.groupby("topic").size() == 168).all() and set(rows["topic"]) == set(truth.index)
-    assert (rows.groupby("topic")["n_messages"].sum() == truth["n"]).all()
+    assert rows.groupby("topic")["n_messages"].sum().to_dict() == truth["n"].to_dict()
     assert (rows["predicted"] >= 0).all()
     constant = rows["topic"].map(truth["level"])
     error = ((rows["predicted"] - rows["n_messages"]) ** 2).sum() / ((constant - rows["n_messages"]) ** 2).sum()
