@@ -139,20 +139,21 @@ def dedup_messages(messages: DataFrame, *, within: str | None = None,
     return messages.dropDuplicates([id_col])
 
 
-def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per message id, projected to ``columns`` before the shuffle so
-    that wide payloads are not carried when they are not needed.
+def distinct_messages(messages: DataFrame, columns: list[str | Column] | None = None) -> DataFrame:
+    """One row per message id, projected to ``columns`` before the shuffle, so
+    that a payload or header map stays behind when only a value of it is needed.
 
     Copies of one id are identical in every column, so without a map column
     the projection is grouped on all its columns, which Spark runs as a hash
-    aggregation; with a map column (not groupable) it keeps the first row
-    per id through a sort-based aggregation.
+    aggregation. With a map column (not groupable) or a computed column, which
+    may differ between the layouts of a message, it keeps the first row per id.
     """
     cols = columns or list(messages.columns)
-    if "id" not in cols:
+    if not any(isinstance(c, str) and c == "id" for c in cols):
         cols = ["id", *cols]
     projected = messages.select(*cols)
-    if any(isinstance(f.dataType, T.MapType) for f in projected.schema.fields):
+    computed = any(isinstance(c, Column) for c in cols)
+    if computed or any(isinstance(f.dataType, T.MapType) for f in projected.schema.fields):
         return projected.dropDuplicates(["id"])
     return projected.distinct()
 

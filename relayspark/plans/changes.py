@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayspark.functions.time import MICROS_PER_HOUR, seconds_between, utc_date, utc_hour, utc_literal
+from relayspark.functions.time import seconds_between, utc_date, utc_hour, utc_literal
 from relayspark.operators.changes import apply_changes, unique_changes
 from relayspark.operators.messages import (
     distinct_messages, entity_account_id, json_payload, pending, to_outbox,
@@ -14,8 +14,8 @@ from relayspark.operators.ordered import with_previous, with_running
 from relayspark.plans.common import (
     accepted_changes, decoded, deliveries, messages, replica, snapshot, unique_accepted,
 )
-from relayspark.schemas import ACCOUNT, ACCOUNT_COLUMNS, ACCOUNT_FIELDS, MESSAGE, REJECTED_CHANGE
-from relayspark.session import work_path
+from relayspark.schemas import ACCOUNT, ACCOUNT_COLUMNS, ACCOUNT_FIELDS, MESSAGE
+from relayspark.session import Scratch, work_path
 
 ROW_FIELDS = ACCOUNT_FIELDS
 
@@ -175,8 +175,8 @@ def change_replay_report(spark: SparkSession, root: str) -> DataFrame:
 def ghost_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Deletes of accounts that no snapshot row or earlier create/update contained."""
     u = unique_accepted(spark, root).where(F.col("account_id").isNotNull())
-    first_upsert = u.where(F.col("op").isin("c", "u")).groupBy("account_id").agg(
-        F.min("seq").alias("_first_upsert"))
+    first_upsert = Scratch(spark, "ghost_deletes").store(
+        u.where(F.col("op").isin("c", "u")).groupBy("account_id").agg(F.min("seq").alias("_first_upsert")))
     d = u.where(F.col("op") == "d").select("seq", "account_id", "captured_at")
     d = d.join(snapshot(spark, root).select("account_id"), "account_id", "left_anti")
     d = d.join(first_upsert, "account_id", "left")
@@ -230,13 +230,13 @@ def changes_as_messages(spark: SparkSession, root: str, outbox: str | None = Non
 def messages_with_account_state(spark: SparkSession, root: str) -> DataFrame:
     """Pending messages with the current state of the account they concern.
 
-    The replica is unique per account; the message side can hold a hot
-    account, which adaptive execution splits as a skewed join partition.
+    The replica is unique per account and stored before the join, so adaptive
+    execution can split a hot account on the message side.
     """
     m = distinct_messages(messages(spark, root), ["id", "topic", "key"])
     p = pending(m, deliveries(spark, root)).withColumn("account_id", entity_account_id(F.col("key")))
-    r = replica(spark, root).select("account_id", "status", "balance", "currency",
-                                    F.lit(True).alias("_live"))
+    r = Scratch(spark, "account_state").store(replica(spark, root).select(
+        "account_id", "status", "balance", "currency", F.lit(True).alias("_live")))
     j = p.join(r, "account_id", "left")
     return j.select("id", "topic", "account_id", F.coalesce("_live", F.lit(False)).alias("account_live"),
                     "status", "balance", "currency")
@@ -269,8 +269,6 @@ def messages_as_of_account_state(spark: SparkSession, root: str) -> DataFrame:
                       F.col("_asof")["balance"].alias("balance"))
 
 
-__all__ = ["REJECTED_CHANGE", "MICROS_PER_HOUR"]
-
 # Every change line with its typed fields and the first reject reason (NULL when accepted).
 CLASSIFIED_SQL = """
 WITH p AS (SELECT value, captured_at, CASE WHEN json_valid(value) THEN value::JSON END AS j FROM account_changes),

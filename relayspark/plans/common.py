@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayspark.operators.changes import apply_changes, decode_changes, unique_changes
@@ -16,7 +16,7 @@ def messages(spark: SparkSession, root: str, legacy_flag: bool = False) -> DataF
     return read_messages(spark, root, legacy_flag)
 
 
-def unique_messages(spark: SparkSession, root: str, columns: list[str],
+def unique_messages(spark: SparkSession, root: str, columns: list[str | Column],
                     legacy_flag: bool = False) -> DataFrame:
     """One row per message id over both tables, projected to ``columns``."""
     return distinct_messages(read_messages(spark, root, legacy_flag), columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayspark.functions.time import utc_date
-from relayspark.operators.messages import merge_headers
+from relayspark.operators.messages import distinct_messages, merge_headers
 from relayspark.plans.common import messages, topics, unique_messages
 from relayspark.plans.messages import UNIQUE_SQL
 from relayspark.sources.tables import read_table
@@ -15,9 +15,9 @@ from relayspark.sources.tables import read_table
 def header_opt_in_violations(spark: SparkSession, root: str) -> DataFrame:
     """Header-bearing messages of topics not opted in (or before opting in), and
     header-less messages of opted-in topics after their opt-in time."""
-    m = unique_messages(spark, root, ["id", "topic", "created_at", "headers"])
+    m = unique_messages(spark, root, ["id", "topic", "created_at", F.col("headers").isNotNull().alias("has_headers")])
     j = m.join(topics(spark, root).select("topic", "headers_opt_in", "opted_in_at"), "topic")
-    has = F.col("headers").isNotNull()
+    has = F.col("has_headers")
     unexpected = has & (~F.col("headers_opt_in") | F.col("opted_in_at").isNull()
                         | (F.col("created_at") < F.col("opted_in_at")))
     missing = ~has & F.col("headers_opt_in") & (F.col("created_at") >= F.col("opted_in_at"))
@@ -59,11 +59,12 @@ def stamp_source_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def header_adoption_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per producer and UTC day: messages, how many carry headers, legacy share."""
-    m = unique_messages(spark, root, ["id", "topic", "created_at", "headers", "is_legacy"], legacy_flag=True)
+    m = unique_messages(spark, root, ["id", "topic", "created_at", F.col("headers").isNotNull().alias("has_headers"), "is_legacy"],
+                        legacy_flag=True)
     j = m.join(topics(spark, root).select("topic", "producer"), "topic")
     return j.groupBy("producer", utc_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.count(F.when(F.col("headers").isNotNull(), 1)).alias("n_with_headers"),
+        F.count(F.when(F.col("has_headers"), 1)).alias("n_with_headers"),
         F.count(F.when(F.col("is_legacy"), 1)).alias("n_legacy"),
     ).withColumn("share_with_headers", F.col("n_with_headers") / F.col("n_messages"))
 
@@ -81,7 +82,8 @@ FROM m JOIN topics t ON t.topic = m.topic GROUP BY ALL
 
 def header_name_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Header names per topic: messages using each, NULL values, distinct values."""
-    m = unique_messages(spark, root, ["id", "topic", "headers"]).where(F.col("headers").isNotNull())
+    m = distinct_messages(read_table(spark, root, "outbox_messages").where(F.col("headers").isNotNull()),
+                          ["id", "topic", "headers"])
     e = m.select("topic", F.explode("headers").alias("name", "value"))
     return e.groupBy("topic", "name").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -105,15 +107,14 @@ def integer_text(c) -> F.Column:
 
 def header_values_extract(spark: SparkSession, root: str) -> DataFrame:
     """The common headers flattened into columns, one row per message."""
-    m = unique_messages(spark, root, ["id", "headers"])
     h = F.col("headers")
-    return m.select(
+    return unique_messages(spark, root, [
         "id",
         F.try_element_at(h, F.lit("trace_id")).alias("trace_id"),
         F.try_element_at(h, F.lit("source")).alias("source"),
         F.try_element_at(h, F.lit("schema_version")).alias("schema_version"),
         integer_text(F.try_element_at(h, F.lit("causation_id"))).alias("causation_id"),
-        F.when(h.isNotNull(), F.size(h)).cast("int").alias("header_count"))
+        F.when(h.isNotNull(), F.size(h)).cast("int").alias("header_count")])
 
 
 HEADER_VALUES_EXTRACT_SQL = f"""

@@ -10,7 +10,7 @@ from relayspark.functions.time import (
     MICROS_PER_HOUR, seconds_between, utc_hour, utc_literal, utc_minute,
 )
 from relayspark.operators.messages import dedup_messages as dedup
-from relayspark.operators.messages import pending
+from relayspark.operators.messages import distinct_messages, pending
 from relayspark.operators.ordered import with_previous, with_running
 from relayspark.operators.sketches import heavy_hitters
 from relayspark.plans.common import deliveries, messages, topics, unique_messages
@@ -46,9 +46,8 @@ DEDUP_MESSAGES_SQL = UNIQUE_SQL
 
 def pending_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every message no relay has acknowledged, with whether it carries headers."""
-    m = unique_messages(spark, root, ["id", "topic", "key", "created_at", "headers"])
-    return pending(m, deliveries(spark, root)).select(
-        "id", "topic", "key", "created_at", F.col("headers").isNotNull().alias("has_headers"))
+    m = unique_messages(spark, root, ["id", "topic", "key", "created_at", F.col("headers").isNotNull().alias("has_headers")])
+    return pending(m, deliveries(spark, root))
 
 
 PENDING_MESSAGES_SQL = f"""
@@ -62,7 +61,7 @@ def backlog_by_topic(pending_messages_df: DataFrame) -> DataFrame:
     """Per topic: pending count, how many carry headers, lowest pending id."""
     return pending_messages_df.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_pending"),
-        F.count(F.when(F.col("headers").isNotNull(), 1)).alias("n_with_headers"),
+        F.count(F.when(F.col("has_headers"), 1)).alias("n_with_headers"),
         F.min("id").alias("first_pending_id"),
     )
 
@@ -71,7 +70,7 @@ def outbox_backlog_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """For each topic, undelivered messages, how many carry headers, and the
     lowest undelivered id. Copies of an id count once; every acknowledged id
     is excluded however often it was acknowledged."""
-    m = unique_messages(spark, root, ["id", "topic", "headers"])
+    m = unique_messages(spark, root, ["id", "topic", F.col("headers").isNotNull().alias("has_headers")])
     return backlog_by_topic(pending(m, deliveries(spark, root)))
 
 
@@ -226,12 +225,13 @@ def hourly_volume(unique_msgs: DataFrame) -> DataFrame:
     """Messages and payload UTF-8 bytes per topic and UTC hour of creation."""
     return unique_msgs.groupBy("topic", utc_hour("created_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).cast("long").alias("payload_bytes"))
+        F.coalesce(F.sum(F.col("bytes")), F.lit(0)).cast("long").alias("payload_bytes"))
 
 
 def topic_hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Messages and payload bytes per topic per hour of creation time."""
-    return hourly_volume(unique_messages(spark, root, ["id", "topic", "created_at", "payload"]))
+    return hourly_volume(unique_messages(
+        spark, root, ["id", "topic", "created_at", F.octet_length("payload").alias("bytes")]))
 
 
 TOPIC_HOURLY_VOLUME_SQL = f"""
@@ -443,27 +443,25 @@ def payload_violation(payload_variant, topic_is_finance) -> F.Column:
 
 def message_payload_validation(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose payload breaks the minimal contract, with the first reason."""
-    m = unique_messages(spark, root, ["id", "topic", "payload"])
-    return (m.select("id", "topic", payload_violation(J.parse("payload"), finance_topic()).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    reason = payload_violation(J.parse("payload"), finance_topic()).alias("reason")
+    return unique_messages(spark, root, ["id", "topic", reason]).where(F.col("reason").isNotNull())
 
 
 def payload_field_extract(spark: SparkSession, root: str) -> DataFrame:
     """Typed columns parsed from transfer and fee payloads for finance reporting."""
-    m = unique_messages(spark, root, ["id", "topic", "payload"]).where(finance_topic())
-    parsed = m.select("id", "topic", J.parse("payload").alias("_v"))
+    parsed = messages(spark, root).where(finance_topic()).select("id", "topic", J.parse("payload").alias("_v"))
     v = F.col("_v")
     ok = F.coalesce(J.kind(v) == "object", F.lit(False))
     ver = J.field(v, "v")
     version = F.when(~ok, F.lit(None)).when(ver.isNull(), F.lit(1)).otherwise(J.as_long(ver))
-    return parsed.select(
+    return distinct_messages(parsed, [
         "id", "topic",
         F.when(ok, J.as_long(J.field(v, "account_id"))).alias("account_id"),
         F.when(ok, J.as_double(J.field(v, "amount"))).alias("amount"),
         F.when(ok, J.as_string(J.field(v, "currency"))).alias("currency"),
         F.when(ok, J.as_timestamp(J.field(v, "occurred_at"))).alias("occurred_at"),
         version.try_cast("int").alias("version"),
-        ok.alias("parse_ok"))
+        ok.alias("parse_ok")])
 
 
 def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:

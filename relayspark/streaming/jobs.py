@@ -305,8 +305,7 @@ def pending_stream_monitor(spark: SparkSession, root: str, base: str | None = No
 
     write_parts(m.unionByName(a), base, status=merged)
     status = merged(read_parts(spark, base, "status", "id bigint, topic string, has_headers boolean, is_ack boolean"))
-    return backlog_by_topic(status.where(F.col("topic").isNotNull() & ~F.col("is_ack")).select(
-        "id", "topic", F.when(F.col("has_headers"), F.create_map().cast("map<string,string>")).alias("headers")))
+    return backlog_by_topic(status.where(F.col("topic").isNotNull() & ~F.col("is_ack")))
 
 
 # --- transfers -------------------------------------------------------------
