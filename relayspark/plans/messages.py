@@ -466,9 +466,10 @@ def payload_field_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per topic, the top-level payload fields in use, null counts and JSON types."""
-    m = unique_messages(spark, root, ["id", "topic", "payload"])
-    fields = m.select("topic", F.explode(J.top_level_fields(J.parse("payload"))).alias("field", "_v"))
-    typed = fields.select("topic", "field", J.kind("_v").alias("_t"))
+    kinds = F.transform(F.map_entries(J.top_level_fields(J.parse("payload"))),
+                        lambda e: F.struct(e["key"].alias("field"), J.kind(e["value"]).alias("_t")))
+    m = unique_messages(spark, root, ["id", "topic", kinds.alias("_fields")])
+    typed = m.select("topic", F.inline("_fields"))
     return typed.groupBy("topic", "field").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count(F.when(F.col("_t") == "null", 1)).alias("n_null"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from relayspark.operators.messages import dedup_messages
@@ -15,8 +16,10 @@ def relay(messages: DataFrame, path: str, checkpoint: str, *, within: str = "31
     """Start draining ``messages`` (a stream of the six message columns) into
     ``path``, partitioned by topic, and return the running query.
 
-    Redelivered copies are dropped with state bounded by ``within`` on
-    ``created_at``. The file sink records each committed batch in
+    A copy is dropped if its message was relayed up to ``within`` ago. Messages
+    are dated by their arrival for this, not by ``created_at``, so none is ever
+    too late to be relayed; a copy that comes after that time is relayed again.
+    The file sink records each committed batch in
     ``path/_spark_metadata`` and the source offsets live in ``checkpoint``, so a
     stop at any point (between or inside a batch) followed by a restart with
     the same checkpoint neither loses nor repeats a row; files of an
@@ -24,7 +27,8 @@ def relay(messages: DataFrame, path: str, checkpoint: str, *, within: str = "31
     ``path`` itself so Spark honours that log. A run with no new input
     commits no new files.
     """
-    stream = dedup_messages(messages.select(*MESSAGE_COLUMNS), within=within)
+    arrived = messages.select(*MESSAGE_COLUMNS, F.current_timestamp().alias("_arrived"))
+    stream = dedup_messages(arrived, within=within, time_col="_arrived").drop("_arrived")
     writer = (stream.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).partitionBy("topic").outputMode("append"))
     if query_name:

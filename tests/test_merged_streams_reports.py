@@ -42,6 +42,18 @@ def test_runs_that_bring_late_rows_add_up(spark, tmp_path, job):
     assert oracle.spark_rows(result)[1] == oracle.rows_of(expected, result.columns)
 
 
+def test_relay_keeps_messages_of_any_age_in_every_run(spark, tmp_path):
+    """Each run brings messages years older than the run before, and copies of earlier ones."""
+    root, base = str(tmp_path / "in"), str(tmp_path / "relay")
+    for run, year in enumerate((2025, 2020, 1999)):
+        rows = [(i, "t", None, "{}", dt.datetime(2025 if i < 2 else year, 3, 1), {"run": "0"} if i < 2 else None)
+                for i in (0, 1, 10 * run + 2, 10 * run + 3)]
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(f"{root}/outbox_messages.parquet")
+        spark.createDataFrame(rows[2:3], MESSAGE).drop("headers").write.mode("append").parquet(f"{root}/legacy_messages.parquet")
+        relayed = jobs.outbox_relay_stream(spark, root, base=base)
+    assert sorted(r.id for r in relayed.collect()) == [0, 1, 2, 3, 12, 13, 22, 23]
+
+
 def test_closed_windows_wait_for_the_delay(spark, tmp_path):
     source = data_root("sf0.001")
     everything = jobs.change_stream_windowed_counts(spark, source, base=str(tmp_path / "out"))
