@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,11 @@ def _bounds(spark: SparkSession, url: str, table: str, column: str, properties:
     return vals["lo"], vals["hi"]
 
 
+def range_bounds(lo, hi) -> tuple:
+    """Split bounds of a numeric, date or timestamp column, in the form that Spark's reader takes."""
+    return (str(lo), str(hi)) if isinstance(lo, dt.date) else (int(lo), int(hi) + 1)
+
+
 def read_table(spark: SparkSession, url: str, table: str, *, partition_column: str | None = None,
                num_partitions: int | None = None, properties: dict | None = None) -> DataFrame:
     """Read a database table, split on ``partition_column`` into
@@ -32,7 +39,8 @@ def read_table(spark: SparkSession, url: str, table: str, *, partition_column: s
     lo, hi = _bounds(spark, url, table, partition_column, props)
     if lo is None or hi is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=partition_column, lowerBound=int(lo), upperBound=int(hi) + 1,
+    lower, upper = range_bounds(lo, hi)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
                            numPartitions=num_partitions, properties=props)
 
 
@@ -94,13 +102,16 @@ def merge_table(winners: DataFrame, url: str, table: str, key: str, columns: lis
     table (replaced on every run), then one transaction deletes every staged
     key from the target and inserts the live rows. Rerunning after a failure
     at any point converges to the same table, and a second run with the same
-    input changes nothing.
+    input changes nothing. Column names are quoted, as Spark quotes them when it
+    creates a table, so their case must be that of the target.
     """
     stage = staging or f"{table}_merge_stage"
     write_table(winners.select(key, *[c for c in columns if c != key], deleted_column), url, stage,
                 mode="overwrite", properties=properties)
-    cols = ", ".join([key, *[c for c in columns if c != key]])
+    dialect = winners.sparkSession._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    name, deleted = dialect.quoteIdentifier(key), dialect.quoteIdentifier(deleted_column)
+    cols = ", ".join([name, *[dialect.quoteIdentifier(c) for c in columns if c != key]])
     execute(spark=winners.sparkSession, url=url, properties=properties, statements=[
-        f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {stage})",
-        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage} WHERE NOT {deleted_column}",
+        f"DELETE FROM {table} WHERE {name} IN (SELECT {name} FROM {stage})",
+        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage} WHERE NOT {deleted}",
     ])

@@ -1,7 +1,6 @@
 """Range-split scans, graph algorithms and sketches against brute-force answers."""
 
 import random
-import re
 
 import duckdb
 from pyspark.sql import Window
@@ -149,7 +148,3 @@ def test_distinct_keys_within_error(spark):
         e = exact[r.topic]
         errs.append(abs(r.approx_keys - e) / max(e, 1))
     assert max(errs) <= 0.15 and sum(x > 0.05 for x in errs) <= len(errs) / 20
-
-
-def test_causation_ids_parse_only_integers():
-    assert re.fullmatch(r"[+-]?[0-9]+", "42") and not re.fullmatch(r"[+-]?[0-9]+", " 42")
