@@ -18,12 +18,13 @@ from relayspark.functions import json as J
 from relayspark.functions.time import MICROS_PER_MINUTE, floor_micros, seconds_between
 from relayspark.operators.changes import apply_changes, decode_changes
 from relayspark.operators.messages import PAYLOAD_JSON_OPTIONS, dedup_messages
+from relayspark.plans.changes import ACCOUNT_REPLICA_REBUILD_SQL, DECODED_ACCOUNT_CHANGES_SQL
 from relayspark.plans.common import snapshot
-from relayspark.plans.messages import backlog_by_topic, payload_violation
+from relayspark.plans.messages import OUTBOX_BACKLOG_BY_TOPIC_SQL, UNIQUE_SQL, backlog_by_topic, payload_violation
 from relayspark.plans.transfers import transfers_as_messages
 from relayspark.schemas import ACCOUNT, ACCOUNT_COLUMNS, ACCOUNT_FIELDS, DECODED_CHANGE, MESSAGE, MESSAGE_COLUMNS
 from relayspark.session import work_path
-from relayspark.sources.messages import stream_messages
+from relayspark.sources.messages import read_messages, stream_messages
 from relayspark.sources.tables import read_table, stream_table
 from relayspark.streaming.parts import read_parts, write_parts
 from relayspark.streaming.relay import relay
@@ -99,15 +100,10 @@ def relay_output_verification(spark: SparkSession, root: str, base: str | None =
     stop_mid_batch(first)
     run_to_end(relay(stream_messages(spark, root), sink, ck, within=RELAY_HORIZON))
     output = spark.read.schema(MESSAGE).parquet(sink).select(*MESSAGE_COLUMNS)
-    expected = dedup_messages(stream_free_messages(spark, root))
+    expected = dedup_messages(read_messages(spark, root))
     return verify_relay_output(output, expected)
 
 
-def stream_free_messages(spark: SparkSession, root: str) -> DataFrame:
-    from relayspark.sources.messages import read_messages
-    return read_messages(spark, root)
-
-
 def dedup_messages_within_watermark(spark: SparkSession, root: str, within: str = "36 hours",
                                     base: str | None = None) -> DataFrame:
     """Stream both message tables, dropping copies of an id seen within
@@ -127,7 +123,7 @@ def dedup_messages_within_watermark(spark: SparkSession, root: str, within: str
     late = f"{base}/late"
     spark.createDataFrame([], MESSAGE).write.mode("append").parquet(late)
     written = spark.read.schema(MESSAGE).parquet(sink).unionByName(spark.read.schema(MESSAGE).parquet(late))
-    missed = dedup_messages(stream_free_messages(spark, root).join(written.select("id"), "id", "left_anti"))
+    missed = dedup_messages(read_messages(spark, root).join(written.select("id"), "id", "left_anti"))
     missed.select(*MESSAGE_COLUMNS).write.mode("append").parquet(late)
     return spark.read.schema(MESSAGE).parquet(sink).unionByName(spark.read.schema(MESSAGE).parquet(late))
 
@@ -328,23 +324,15 @@ def publish_transfers_stream(spark: SparkSession, root: str, base: str | None =
     return spark.read.schema(MESSAGE).parquet(outbox)
 
 
-def _sql():
-    from relayspark.plans import changes as c
-    from relayspark.plans import messages as m
-    return c, m
-
-
-_c, _m = _sql()
-
 # Final results of the streams, stated over the same tables read in batch.
-OUTBOX_RELAY_STREAM_SQL = _m.UNIQUE_SQL
-CHANGE_LOG_STREAM_DECODE_SQL = _c.DECODED_ACCOUNT_CHANGES_SQL
-ACCOUNT_REPLICA_STREAM_SQL = _c.ACCOUNT_REPLICA_REBUILD_SQL
-PENDING_STREAM_MONITOR_SQL = _m.OUTBOX_BACKLOG_BY_TOPIC_SQL
+OUTBOX_RELAY_STREAM_SQL = UNIQUE_SQL
+CHANGE_LOG_STREAM_DECODE_SQL = DECODED_ACCOUNT_CHANGES_SQL
+ACCOUNT_REPLICA_STREAM_SQL = ACCOUNT_REPLICA_REBUILD_SQL
+PENDING_STREAM_MONITOR_SQL = OUTBOX_BACKLOG_BY_TOPIC_SQL
 RELAY_OUTPUT_VERIFICATION_SQL = "SELECT 1::BIGINT AS id, 'x' AS kind, 1::BIGINT AS n_rows WHERE false"
 
 DELIVERY_LATENCY_STREAM_SQL = f"""
-WITH m AS ({_m.UNIQUE_SQL})
+WITH m AS ({UNIQUE_SQL})
 SELECT m.id, m.topic, m.created_at, min(d.delivered_at) AS first_delivered_at,
        (epoch_us(min(d.delivered_at)) - epoch_us(m.created_at)) / 1e6 AS latency_s
 FROM m JOIN deliveries d ON d.message_id = m.id
@@ -355,11 +343,11 @@ GROUP BY m.id, m.topic, m.created_at
 CHANGE_STREAM_WINDOWED_COUNTS_SQL = f"""
 SELECT time_bucket(INTERVAL 10 MINUTE, captured_at) AS window_start, op, count(*) AS n_changes,
        count(DISTINCT account_id) AS n_accounts
-FROM ({_c.DECODED_ACCOUNT_CHANGES_SQL}) d GROUP BY ALL
+FROM ({DECODED_ACCOUNT_CHANGES_SQL}) d GROUP BY ALL
 """
 
 TOPIC_SLIDING_VOLUME_STREAM_SQL = f"""
-WITH m AS ({_m.UNIQUE_SQL}),
+WITH m AS ({UNIQUE_SQL}),
 w AS (SELECT topic, time_bucket(INTERVAL 15 MINUTE, created_at) - k * INTERVAL 15 MINUTE AS window_start
       FROM m, range(4) t(k))
 SELECT topic, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_messages
@@ -367,7 +355,7 @@ FROM w GROUP BY ALL
 """
 
 ACCOUNT_MONEY_READ_MODEL_SQL = f"""
-WITH m AS (SELECT id, topic, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM ({_m.UNIQUE_SQL}) u
+WITH m AS (SELECT id, topic, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM ({UNIQUE_SQL}) u
            WHERE topic IN ('transfer.settled', 'transfer.reversed', 'fee.charged')),
 v AS (SELECT id, topic, TRY_CAST(j->>'$.account_id' AS BIGINT) AS account_id, j->>'$.currency' AS currency,
              TRY_CAST(j->>'$.amount' AS DOUBLE) AS amount
