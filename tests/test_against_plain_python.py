@@ -57,6 +57,42 @@ def test_payload_field_inventory(spark, by_id):
     assert got == {k: (len(v), v.count("null"), sorted(set(v))) for k, v in expected.items()}
 
 
+def is_long(value):
+    return type(value) is int and -2**63 <= value < 2**63
+
+
+def test_payload_faults_and_fields(spark, by_id):
+    faults, fields = {}, {}
+    for i, m in by_id.items():
+        payload, finance = parsed(m["payload"]), (m["topic"] or "").startswith(("transfer.", "fee."))
+        ok = isinstance(payload, dict)
+        account, amount, currency = map((payload if ok else {}).get, ("account_id", "amount", "currency"))
+        account = account if is_long(account) else None
+        amount = float(amount) if json_type(amount) == "number" else None
+        currency = currency if isinstance(currency, str) else None
+        if not ok:
+            faults[i] = "invalid_json"
+        elif account is None:
+            faults[i] = "bad_account_id"
+        elif finance and (amount is None or currency is None):
+            faults[i] = "bad_amount"
+        if finance:
+            fields[i] = (account, amount, currency, payload.get("v", 1) if ok else None, ok)
+    assert {r.id: r.reason for r in messages.message_payload_validation(spark, ROOT).collect()} == faults
+    assert len(set(faults.values())) > 1
+    assert {r.id: (r.account_id, r.amount, r.currency, r.version, r.parse_ok)
+            for r in messages.payload_field_extract(spark, ROOT).collect()} == fields
+
+
+def test_transfer_messages_carry_their_row(spark, tmp_path):
+    rows = {t["transfer_id"]: t for t in rows_of("transfers")}
+    for r in transfers.publish_transfers_as_messages(spark, ROOT, outbox=str(tmp_path / "out")).collect():
+        payload, row = json.loads(r.payload), rows[r.id]
+        plain = ("transfer_id", "account_id", "counterparty_account_id", "amount", "currency", "state", "memo", "tags")
+        assert {name: payload[name] for name in plain} == {name: row[name] for name in plain}
+        assert r.key == (None if row["account_id"] is None else f"acct-{row['account_id']}")
+
+
 def test_stamped_source_headers(spark, all_messages):
     registry = {t["topic"]: t for t in rows_of("topics")}
     expected = Counter()
