@@ -31,9 +31,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-#: Wide proposals: anything around an @, and digits with few other characters between them.
+#: Wide proposals: anything around an @, and groups of digits with few other characters between them.
 AROUND_AT = re.compile(r"[^\s@<>\"',;()]{1,64}@[^\s@<>\"',;()]{3,255}")
-NUMBER = re.compile(r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){5,30}")
+GROUP = re.compile(r"[0-9]+")
+JOINT = re.compile(r"[ ().-]{1,2}")
+MAX_DIGITS = 19
 
 
 def _luhn(digits: str) -> bool:
@@ -72,27 +74,57 @@ def checked_spans(text: str) -> list[Span]:
     return spans
 
 
+def _numbers(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """Start, end, digits and groups of every digit group and every run of neighbouring groups."""
+    groups = [m.span() for m in GROUP.finditer(text)]
+    for first, (start, end) in enumerate(groups):
+        digits = 0
+        for n, (a, b) in enumerate(groups[first:first + MAX_DIGITS], 1):
+            digits += b - a
+            if digits > MAX_DIGITS or (n > 1 and not JOINT.fullmatch(text, end, a)):
+                break
+            end = b
+            yield start, end, digits, n
+
+
 def proposals(text: str) -> list[Span]:
-    """Spans that may be personal data; a number is proposed as every kind it could be."""
+    """Spans that may be personal data, also overlapping ones; a number is proposed as every kind it could be.
+
+    Numbers side by side are proposed each on its own and together, since
+    nothing but their digits tells where one ends.
+    """
     spans = [(0, m.start(), m.end()) for m in AROUND_AT.finditer(text)] if "@" in text else []
-    if DIGIT.search(text):
-        spans += [(kind, m.start(), m.end()) for m in NUMBER.finditer(text) for kind in (1, 2, 3)]
+    for start, end, digits, groups in _numbers(text):
+        if groups == 4:
+            spans.append((1, start, end))
+        if digits >= 13:
+            spans.append((2, start, end))
+        if 6 <= digits <= 15:
+            spans.append((3, start - (text[max(0, start - 1):start] in ("+", "(")), end))
     return spans
 
 
+def _hidden(text: str, span: Span) -> bool:
+    """Whether a span passes its check once it stands alone."""
+    kind, start, end = span
+    return (kind, 0, end - start) in checked_spans(text[start:end])
+
+
 def features(text: str, spans: list[Span]) -> np.ndarray:
-    """Format and surroundings of each span."""
+    """Format and surroundings of each span.
+
+    Digits further off do not count: checked spans seldom have any, as the check fails on joined numbers.
+    """
     rows = []
     for kind, start, end in spans:
-        span, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 24]
+        span, before, after = text[start:end], text[max(0, start - 1):start], text[end:end + 1]
         parts = re.findall(r"[0-9]+", span)
         groups = [len(g) for g in parts] or [0]
         rows.append((kind, end - start, sum(groups), len(groups), max(groups), min(groups), span.count("."),
                      span.count("-"), span.count(" "), span.count("("), span[0] == "+", span[-1].isalnum(),
-                     before[-1:].isalnum(), after[:1].isalnum(), before[-1:] in ('"', "=", "/", ".", "-"),
-                     sum(c.isdigit() for c in before), sum(c.isdigit() for c in after),
+                     before.isalnum(), after.isalnum(), before in ('"', "=", "/", ".", "-"),
                      _luhn("".join(parts)), len(parts) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in parts)))
-    return np.array(rows, dtype=np.float64).reshape(len(rows), 19)
+    return np.array(rows, dtype=np.float64).reshape(len(rows), 17)
 
 
 @dataclass(frozen=True)
@@ -104,9 +136,11 @@ class SpanModel:
 def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, precision: float = 0.99) -> SpanModel:
     """Fit the trees on the proposals of about ``sample_docs`` documents, chosen by a hash of their text.
 
-    A proposal is a positive example if it is exactly a checked span. A fifth of
-    the examples only sets the thresholds. Without positive examples nothing is
-    ever added to the checked spans.
+    A proposal is a positive example if it is exactly a checked span. One that
+    would be, had it no neighbours, is no example if checked spans are grouped
+    like it; otherwise it passes by chance, as some runs in any list of numbers
+    do, and is a negative one. A fifth of the examples only sets the thresholds.
+    Without positive examples nothing is ever added to the checked spans.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,15 +148,18 @@ def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, precis
             for value in batch["text"]:
                 if spans := proposals(value):
                     known = set(checked_spans(value))
-                    yield pd.DataFrame({"x": list(features(value, spans)), "y": [s in known for s in spans]})
+                    yield pd.DataFrame({"x": list(features(value, spans)), "y": [s in known for s in spans],
+                                        "hidden": [s not in known and _hidden(value, s) for s in spans]})
 
     slots = 1_000_000
     wanted = round(slots * min(1.0, sample_docs / max(1, docs.count())))
     column = F.col(text).alias("text")
     rows = (docs.select(column).dropna().where(F.pmod(F.xxhash64("text"), F.lit(slots)) < wanted)
-            .mapInPandas(examples, "x array<double>, y boolean").toPandas())
+            .mapInPandas(examples, "x array<double>, y boolean, hidden boolean").toPandas())
     if not rows["y"].any():
         return SpanModel([], (2.0,) * len(KINDS))
+    grouped = rows["x"].map(lambda x: (x[0], *x[2:6]))
+    rows = rows[~(rows["hidden"] & grouped.isin(set(grouped[rows["y"]])))]
     rows = rows.iloc[np.lexsort(np.array(rows["x"].tolist()).T)]
     x, y = np.array(rows["x"].tolist()), rows["y"].to_numpy(dtype=float)
     held = np.arange(len(y)) % 5 == 0

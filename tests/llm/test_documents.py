@@ -163,6 +163,28 @@ def test_boosted_trees_add_unusual_formats_and_spare_order_numbers(spark, prose)
     assert out[0].p.base_sha256 == hashlib.sha256(b"card:2:18").hexdigest()
 
 
+def test_numbers_side_by_side_are_found_and_lists_of_numbers_spared(spark, prose):
+    # All numbers are made up.
+    rnd = random.Random(5)
+
+    def card(valid):
+        while True:
+            number = "".join(rnd.choices("0123456789", k=16))
+            if bool(personal_data.checked_spans(number)) == valid:
+                return number
+
+    def listed():
+        return " ".join(str(rnd.randint(100, 99_999)) for _ in range(40))
+
+    docs = frame(spark, [f"{prose(5)} {card(k % 2 == 0)} {prose(5)}" for k in range(400)]
+                 + [f"{prose(5)} {listed()} {prose(5)}" for _ in range(40)])
+    model = personal_data.train(docs)
+    one, two, bad, numbers = card(True), card(True), card(False), listed()
+    texts = [f"a {one} {two} b", f"a {bad} {two} b", f"a {one}-{bad} b", f"a {numbers} b"]
+    out = frame(spark, texts).select("doc_id", personal_data.redact(model, F.col("text")).alias("clean")).orderBy("doc_id").collect()
+    assert [r.clean for r in out] == ["a [card] [card] b", f"a {bad} [card] b", f"a [card]-{bad} b", texts[3]]
+
+
 def test_packing_round_trip(spark, prose):
     texts = [None, "", " ", "a  b", "a \n b ", "<|endoftext|> x", "日本 語", "x" * 3000, " " * 3000, prose(9000), "🙂 é"] + [prose(40)] * 30
     docs = frame(spark, texts, [None, *range(1, len(texts) - 1), 1]).repartition(3)
