@@ -47,8 +47,10 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 20, follow: float =
            tolerance: float = 1e-6) -> DataFrame:
     """``kind, host, rank``: personalised PageRank for each ``kind`` of ``edges(kind, src, dst)`` and ``seeds(kind, host)``.
 
-    Stops after ``rounds`` or once no rank moves by more than ``tolerance``. A
-    host without links passes nothing on.
+    Stops after ``rounds`` or once no rank moves by more than ``tolerance`` of
+    itself: ranks sum to one, so among many hosts each is tiny, and a host just
+    reached counts as moved however low its rank. A host without links passes
+    nothing on.
     """
     scratch = Scratch(edges.sparkSession, "pagerank")
     out = edges.groupBy("kind", "src").agg(F.count(F.lit(1)).alias("n"))
@@ -63,7 +65,8 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 20, follow: float =
         summed = passed.unionByName(given).groupBy("kind", "host").agg(F.sum("part").alias("rank"))
         before = ranks.select("kind", "host", F.col("rank").alias("before"))
         ranks = scratch.store(summed.join(before, ["kind", "host"], "left").select(
-            "kind", "host", "rank", F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))).alias("moved")))
+            "kind", "host", "rank",
+            (F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))) / F.col("rank")).alias("moved")))
         if ranks.agg(F.max("moved")).first()[0] <= tolerance:
             break
     return ranks.select("kind", "host", "rank")

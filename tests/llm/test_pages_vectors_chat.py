@@ -49,6 +49,15 @@ def test_rules_and_links(spark):
     assert url_filter.judge(pages.where("false"), rules).count() == 0
 
 
+def test_trust_reaches_hosts_of_tiny_rank(spark):
+    fans = [("seed", f"a{k}") for k in range(2000)] + [("a0", f"b{k}") for k in range(2000)]
+    edges = spark.createDataFrame([("allow", *e) for e in [*fans, ("b0", "c"), ("c", "d"), ("d", "e"), ("e", "f")]],
+                                  "kind string, src string, dst string")
+    seeds = spark.createDataFrame([("allow", "seed")], "kind string, host string")
+    ranks = {r.host: r.rank for r in url_filter.spread(edges, seeds).collect()}
+    assert len(ranks) == 4005 and 0 < ranks["f"] < ranks["e"] < 1e-6
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 40)  # several blocks per component
     rnd = np.random.default_rng(5)
