@@ -136,6 +136,8 @@ class SpanModel:
 def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, precision: float = 0.99) -> SpanModel:
     """Fit the trees on the proposals of about ``sample_docs`` documents, chosen by a hash of their text.
 
+    A text counts once, however often it is repeated.
+
     A proposal is a positive example if it is exactly a checked span. One that
     would be, had it no neighbours, is no example if checked spans are grouped
     like it; otherwise it passes by chance, as some runs in any list of numbers
@@ -154,7 +156,7 @@ def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, precis
     slots = 1_000_000
     wanted = round(slots * min(1.0, sample_docs / max(1, docs.count())))
     column = F.col(text).alias("text")
-    rows = (docs.select(column).dropna().where(F.pmod(F.xxhash64("text"), F.lit(slots)) < wanted)
+    rows = (docs.select(column).dropna().where(F.pmod(F.xxhash64("text"), F.lit(slots)) < wanted).distinct()
             .mapInPandas(examples, "x array<double>, y boolean, hidden boolean").toPandas())
     if not rows["y"].any():
         return SpanModel([], (2.0,) * len(KINDS))

@@ -185,6 +185,13 @@ def test_numbers_side_by_side_are_found_and_lists_of_numbers_spared(spark, prose
     assert [r.clean for r in out] == ["a [card] [card] b", f"a {bad} [card] b", f"a [card]-{bad} b", texts[3]]
 
 
+def test_repeated_texts_count_once_in_training(spark, prose):
+    # All numbers are made up.
+    rnd = random.Random(6)
+    texts = [f"{prose(5)} {''.join(rnd.choices('0123456789', k=16))} {prose(5)}" for _ in range(200)]
+    assert personal_data.train(frame(spark, texts + texts[:1] * 300)) == personal_data.train(frame(spark, texts))
+
+
 def test_packing_round_trip(spark, prose):
     texts = [None, "", " ", "a  b", "a \n b ", "<|endoftext|> x", "日本 語", "x" * 3000, " " * 3000, prose(9000), "🙂 é"] + [prose(40)] * 30
     docs = frame(spark, texts, [None, *range(1, len(texts) - 1), 1]).repartition(3)
