@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayspark.llm import (decontamination, embedding_dedup, html_extraction, language, lm_scoring, packing, personal_data,
-                            simhash_dedup, url_filter)
+                            simhash_dedup, toxicity, url_filter)
 from relayspark.llm.text import read, share, vocabulary
 
 
@@ -56,6 +56,15 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
                          "base_score", "score")
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is toxic, learned from the labels of four fifths of them, and its offensive sentences."""
+    docs = read(spark, root, "documents")
+    held_out = share("doc_id", 5, 0)
+    model = toxicity.train(docs.where(~held_out), read(spark, root, "labels"))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.detect(model, F.col("text")).alias("p")).select(
+        "doc_id", "held_out", "p.score", (F.col("p.score") >= 0.5).cast("int").alias("predicted"), "p.sentences")
+
+
 def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.9 or more."""
     return embedding_dedup.near_duplicates(read(spark, root, "embeddings"), cosine=0.9)
