@@ -2,12 +2,12 @@
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task,
 so one entity holding a third of the rows would sit in one task and one sort.
-These helpers split each key's ordered sequence into chunks: the ordering
-column is cut into global ranges at approximate quantiles (computed once as a
-scalar subquery), rows are windowed per ``(key, range)``, and the prefix that
-a chunk needs from earlier chunks (row count, running total, last row) comes
-from a small per-``(key, range)`` summary whose window holds at most
-``n_ranges`` rows per key. Results equal the plain window's exactly.
+These helpers write their input once to the checkpoint folder and count it. Up
+to a million rows are windowed as they are. Larger inputs are cut into ranges of
+the ordering column, about one per million rows; rows are windowed per
+``(key, range)``, and the prefix that a range needs from earlier ones (row
+count, running total, last row) comes from a small per-``(key, range)`` summary.
+Results equal the plain window's exactly.
 
 Keys must be non-NULL; callers filter them first.
 """
@@ -18,7 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relayspark.session import Scratch
+
 _B = "_range"
+ROWS_PER_RANGE = 1_000_000
+#: Cut points that a plan may hold; more ranges come from dividing the stretches between them evenly.
+MOST_CUTS = 127
 
 
 def _numeric(df: DataFrame, c: str) -> Column:
@@ -28,23 +33,28 @@ def _numeric(df: DataFrame, c: str) -> Column:
     return F.col(c).cast("double")
 
 
-def default_ranges(df: DataFrame) -> int:
-    """Number of ranges that a hot key is split into; more partitions need no more of them."""
-    return 128
-
-
-def with_range(df: DataFrame, order_col: str, n_ranges: int | None = None) -> DataFrame:
-    """Add ``_range``, the index of the global quantile range of ``order_col``.
+def with_range(df: DataFrame, order_col: str, n_ranges: int | None = None) -> tuple[DataFrame, int]:
+    """The stored rows of ``df`` with ``_range``, which rises with ``order_col``, and the number of ranges.
 
-    The ``n_ranges - 1`` cut points come from one approximate-quantile pass
-    (a bounded sketch per task); only that short list reaches the driver.
+    Cut points come from one approximate-quantile pass over that column; only
+    that short list reaches the driver.
     """
-    n = n_ranges or default_ranges(df)
-    x = _numeric(df, order_col)
-    probs = [i / n for i in range(1, n)]
-    cuts = df.select(x.alias("_x")).approxQuantile("_x", probs, 1.0 / (4 * n)) if probs else []
-    cuts = sorted(set(c for c in cuts if c is not None))
-    return df.withColumn(_B, F.coalesce(_range_index(x, cuts, 0, len(cuts)), F.lit(0)))
+    stored = Scratch(df.sparkSession, "ordered").store(df)
+    n = n_ranges or -(-stored.count() // ROWS_PER_RANGE)
+    if n <= 1:
+        return stored.withColumn(_B, F.lit(0)), 1
+    x, stretches = _numeric(stored, order_col), min(n, MOST_CUTS + 1)
+    probs = [i / stretches for i in range(stretches + 1)]
+    cuts = sorted(set(stored.select(x.alias("_x")).approxQuantile("_x", probs, 1.0 / (4 * stretches))))
+    if len(cuts) < 2:
+        return stored.withColumn(_B, F.lit(0)), 1
+    per_stretch = -(-n // stretches)
+    index = _range_index(x, cuts[1:-1], 0, len(cuts) - 2)
+    if per_stretch > 1:
+        low, high = (F.element_at(F.array(*map(F.lit, ends)), index + 1) for ends in (cuts[:-1], cuts[1:]))
+        within = F.floor((x - low) * per_stretch / (high - low))
+        index = index * per_stretch + F.greatest(F.lit(0), F.least(within, F.lit(per_stretch - 1))).cast("int")
+    return stored.withColumn(_B, F.coalesce(index, F.lit(0))), (len(cuts) - 1) * per_stretch
 
 
 def _range_index(x: Column, cuts: list[float], lo: int, hi: int) -> Column:
@@ -62,7 +72,11 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     """Add ``prev_<c>`` (value of ``c`` in the previous row of the same key in
     ``order``) for every ``c`` in ``carry``, and optionally a 1-based
     ``position`` within the key. ``order`` must be unique within a key."""
-    base = with_range(df, order[0], n_ranges)
+    base, n = with_range(df, order[0], n_ranges)
+    if n == 1:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        numbered = [F.row_number().over(w).cast("long").alias(position)] if position else []
+        return base.select(*df.columns, *[F.lag(c).over(w).alias(prefix + c) for c in carry], *numbered)
     w_local = Window.partitionBy(*keys, _B).orderBy(*order)
     d = base.withColumn("_rn", F.row_number().over(w_local))
     for c in carry:
@@ -100,9 +114,12 @@ def with_running(df: DataFrame, keys: list[str], order: list[str],
     count). ``order`` must be unique within a key.
     """
     fn = {"sum": F.sum, "max": F.max, "count": F.count}
-    base = with_range(df, order[0], n_ranges)
-    w_local = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1)
+    base, n = with_range(df, order[0], n_ranges)
+    frame = Window.unboundedPreceding, 0 if inclusive else -1
+    if n == 1:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
+        return base.select(*df.columns, *[fn[f](c).over(w).alias(name) for name, (f, c) in aggs.items()])
+    w_local = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(*frame)
     d = base
     for name, (f, c) in aggs.items():
         d = d.withColumn(f"_loc_{name}", fn[f](c).over(w_local))

@@ -3,10 +3,12 @@
 import random
 
 import duckdb
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from relayspark.operators.graph import chase_parents, connected_components, descendant_counts
+from relayspark.operators import ordered
 from relayspark.operators.ordered import with_previous, with_running
 from relayspark.operators.sketches import heavy_hitters
 from relayspark.plans import deliveries, messages
@@ -22,19 +24,21 @@ def _skewed(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "key string, ord long, x double")
 
 
-def test_with_previous_matches_plain_window(spark):
+@pytest.mark.parametrize("n_ranges", [None, 7, 500])  # a plain window, quantile ranges, and ranges within those
+def test_with_previous_matches_plain_window(spark, n_ranges):
     df = _skewed(spark)
-    got = with_previous(df, ["key"], ["ord"], ["x", "ord"], position="pos", n_ranges=7)
+    got = with_previous(df, ["key"], ["ord"], ["x", "ord"], position="pos", n_ranges=n_ranges)
     w = Window.partitionBy("key").orderBy("ord")
     exp = df.select("key", "ord", "x", F.lag("x").over(w).alias("prev_x"), F.lag("ord").over(w).alias("prev_ord"),
                     F.row_number().over(w).cast("long").alias("pos"))
     assert sorted(map(tuple, got.select(*exp.columns).collect())) == sorted(map(tuple, exp.collect()))
 
 
-def test_with_running_matches_plain_window(spark):
+@pytest.mark.parametrize("n_ranges", [None, 5, 300])
+def test_with_running_matches_plain_window(spark, n_ranges):
     df = _skewed(spark)
     got = with_running(df, ["key"], ["ord"], {"s": ("sum", "x"), "m": ("max", "x"), "c": ("count", "x")},
-                       inclusive=False, n_ranges=5).collect()
+                       inclusive=False, n_ranges=n_ranges).collect()
     w = Window.partitionBy("key").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
     exp = df.select("key", "ord", F.sum("x").over(w).alias("s"), F.max("x").over(w).alias("m"),
                     F.count("x").over(w).alias("c")).collect()
@@ -45,6 +49,13 @@ def test_with_running_matches_plain_window(spark):
         assert (r.s is None and x.s is None) or abs(r.s - x.s) < 1e-6
 
 
+def test_ranges_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_RANGE", 10)
+    ranged, n = ordered.with_range(_skewed(spark), "ord")
+    sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
+    assert n >= 300 and len(sizes) > 250 and max(sizes) < 40
+
+
 def test_chase_parents_with_cycles_and_tails(spark):
     # 1<-2<-3 chain; cycle 10->11->12->10 with tail 13->12, 14->13; self-contained root 20
     parent = {1: None, 2: 1, 3: 2, 10: 11, 11: 12, 12: 10, 13: 12, 14: 13, 20: None}
