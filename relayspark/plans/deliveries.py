@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayspark.functions.time import seconds_between, utc_hour
+from relayspark.operators.intervals import match_intervals
 from relayspark.operators.ordered import with_previous
 from relayspark.plans.common import deliveries, messages, unique_messages
 from relayspark.plans.messages import UNIFIED_SQL, UNIQUE_SQL
@@ -157,3 +158,40 @@ SELECT relay, prev AS gap_start, delivered_at AS gap_end,
        (epoch_us(delivered_at) - epoch_us(prev)) / 60e6 AS gap_minutes
 FROM p WHERE (epoch_us(delivered_at) - epoch_us(prev)) / 60e6 > 15
 """
+
+
+def first_relays(delivery_log: DataFrame) -> DataFrame:
+    """``id, first_at, relay``: the earliest acknowledgement of each message and every relay that gave one at that time."""
+    by_relay = (delivery_log.where(F.col("message_id").isNotNull()).groupBy(F.col("message_id").alias("id"), "relay")
+                .agg(F.min("delivered_at").alias("at")))
+    first = by_relay.groupBy("id").agg(F.min("at").alias("first_at"), F.collect_list(F.struct("relay", "at")).alias("acks"))
+    return (first.select("id", "first_at", F.explode("acks").alias("ack")).where("ack.at = first_at")
+            .select("id", "first_at", "ack.relay"))
+
+
+def messages_caught_in_stalls(spark: SparkSession, root: str, threshold_minutes: float = 15.0) -> DataFrame:
+    """The messages that each stalled relay held up: created while it was silent, and first acknowledged by it afterwards.
+
+    ``held_s`` is the time from a message's creation to the end of the silence,
+    ``waited_s`` to its acknowledgement.
+    """
+    created = unique_messages(spark, root, ["id", "topic", "created_at"])
+    acknowledged = created.join(first_relays(deliveries(spark, root)), "id")
+    gaps = relay_stalls(spark, root, threshold_minutes).select("relay", "gap_start", "gap_end")
+    caught = match_intervals(acknowledged, gaps, ["relay"], "created_at", "gap_start", "gap_end")
+    return caught.where(F.col("first_at") >= F.col("gap_end")).select(
+        "relay", "gap_start", "gap_end", "id", "topic", "created_at", seconds_between("gap_end", "created_at").alias("held_s"),
+        seconds_between("first_at", "created_at").alias("waited_s"))
+
+
+MESSAGES_CAUGHT_IN_STALLS_SQL = f"""
+WITH m AS ({UNIQUE_SQL}), g AS ({RELAY_STALLS_SQL}),
+f AS (SELECT message_id, min(delivered_at) AS first_at FROM deliveries WHERE message_id IS NOT NULL GROUP BY 1),
+a AS (SELECT DISTINCT d.message_id, d.relay, f.first_at FROM deliveries d
+      JOIN f ON d.message_id = f.message_id AND d.delivered_at = f.first_at)
+SELECT g.relay, g.gap_start, g.gap_end, m.id, m.topic, m.created_at,
+       (epoch_us(g.gap_end) - epoch_us(m.created_at)) / 1e6 AS held_s,
+       (epoch_us(a.first_at) - epoch_us(m.created_at)) / 1e6 AS waited_s
+FROM m JOIN a ON a.message_id = m.id
+JOIN g ON g.relay = a.relay AND m.created_at >= g.gap_start AND m.created_at < g.gap_end AND a.first_at >= g.gap_end
+"""
