@@ -26,6 +26,7 @@ from relayspark.schemas import ACCOUNT, ACCOUNT_COLUMNS, ACCOUNT_FIELDS, DECODED
 from relayspark.session import work_path
 from relayspark.sources.messages import read_messages, stream_messages
 from relayspark.sources.tables import read_table, stream_table
+from relayspark.streaming.kept import SeenMessages
 from relayspark.streaming.parts import read_parts, write_parts
 from relayspark.streaming.relay import relay
 
@@ -198,13 +199,14 @@ def topic_sliding_volume_stream(spark: SparkSession, root: str, delay_hours: int
     """Per-topic message counts over one-hour windows sliding every 15 minutes, copies of an id counted once.
 
     Batches store counts per quarter of an hour; a window is the sum of four.
-    The state store keeps every id seen, since a copy may come at any time.
+    Ids seen are stored by day, since a copy may come at any time.
     With ``closed_only``, windows that ended less than ``delay_hours`` before
     the newest message are held back.
     """
     base = base or work_path(spark, "sliding_volume")
     quarter = floor_micros("created_at", 15 * MICROS_PER_MINUTE).alias("quarter")
-    write_parts(stream_messages(spark, root).select("id", "topic", "created_at").dropDuplicates(["id"]), base,
+    seen = SeenMessages(spark, f"{base}/seen")
+    write_parts(stream_messages(spark, root).select("id", "topic", "created_at"), base, seen.only_new,
                 counts=lambda batch: batch.groupBy("topic", quarter).agg(
                     F.count(F.lit(1)).alias("n"), F.max("created_at").alias("newest")))
     counts = read_parts(spark, base, "counts", "topic string, quarter timestamp, n bigint, newest timestamp")
@@ -225,23 +227,28 @@ MONEY_TOPICS = {"settled": "transfer.settled", "reversed": "transfer.reversed",
 def account_money_read_model(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Money settled, reversed and charged per account and currency, kept current from the message stream.
 
-    The state store keeps every applied id, so a copy changes nothing in
-    whichever run it arrives. Messages with an invalid payload go to
-    ``<base>/quarantine`` with the reason.
+    Applied ids are stored by day, so a copy changes nothing in whichever run
+    it arrives. Messages with an invalid payload go to ``<base>/quarantine``
+    with the reason.
     """
     base = base or work_path(spark, "money_model")
     payload = J.parse("payload")
-    read = (stream_messages(spark, root).where(F.col("topic").isin(*MONEY_TOPICS.values())).dropDuplicates(["id"])
-            .select("id", "topic", "payload", payload_violation(payload, F.lit(True)).alias("reason"),
-                    J.as_long(J.field(payload, "account_id")).alias("account_id"),
-                    J.as_string(J.field(payload, "currency")).alias("currency"),
-                    J.as_double(J.field(payload, "amount")).alias("amount")))
+    seen = SeenMessages(spark, f"{base}/seen")
+
+    def read(number: str, batch: DataFrame) -> DataFrame:
+        return seen.only_new(number, batch).select(
+            "id", "topic", "payload", payload_violation(payload, F.lit(True)).alias("reason"),
+            J.as_long(J.field(payload, "account_id")).alias("account_id"),
+            J.as_string(J.field(payload, "currency")).alias("currency"),
+            J.as_double(J.field(payload, "amount")).alias("amount"))
+
+    messages = stream_messages(spark, root).where(F.col("topic").isin(*MONEY_TOPICS.values()))
     sums = []
     for name, topic in MONEY_TOPICS.items():
         count = "n_fees" if name == "fee" else f"n_{name}"
         sums += [F.count(F.when(F.col("topic") == topic, 1)).alias(count),
                  F.sum(F.when(F.col("topic") == topic, F.col("amount")).otherwise(0.0)).alias(f"{name}_amount")]
-    write_parts(read, base,
+    write_parts(messages.select("id", "topic", "payload", "created_at"), base, read,
                 totals=lambda batch: batch.where("reason IS NULL").groupBy("account_id", "currency").agg(
                     *sums, F.max("id").alias("last_id")),
                 quarantine=lambda batch: batch.where("reason IS NOT NULL").select("id", "topic", "payload", "reason"))

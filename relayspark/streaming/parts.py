@@ -13,17 +13,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parts(stream: DataFrame, base: str, **summaries: Callable[[DataFrame], DataFrame]) -> None:
+def write_parts(stream: DataFrame, base: str, prepare: Callable[[str, DataFrame], DataFrame] | None = None,
+                **summaries: Callable[[DataFrame], DataFrame]) -> None:
     """Process what ``stream`` holds; write each named summary of every batch below ``<base>/<name>``.
 
+    ``prepare`` gets a batch's number and rows and returns what is summarised.
     Progress is kept in ``<base>/checkpoint``, so a later call goes on where
     this one stopped.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if len(summaries) > 1:
-            batch.persist()
+        batch.persist()
+        rows = prepare(str(batch_id), batch) if prepare else batch
         for name, summarise in summaries.items():
-            summarise(batch).write.parquet(f"{base}/{name}/{batch_id}-{uuid.uuid4().hex}")
+            summarise(rows).write.parquet(f"{base}/{name}/{batch_id}-{uuid.uuid4().hex}")
         batch.unpersist()
 
     (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{base}/checkpoint")

@@ -10,7 +10,7 @@ from relayspark.plans.audits import change_gap_detection, erase_accounts
 from relayspark.plans.messages import UNIQUE_SQL
 from relayspark.plans.reports import daily_closing_balances, topic_volume_forecast
 from relayspark.schemas import ACCOUNT, MESSAGE, TABLES
-from relayspark.streaming import jobs
+from relayspark.streaming import jobs, kept
 from tests import oracle
 from tests.oracle import data_root
 
@@ -20,12 +20,15 @@ STREAMS = {
     "topic_sliding_volume_stream": ["outbox_messages", "legacy_messages"],
     "account_money_read_model": ["outbox_messages", "legacy_messages"],
     "pending_stream_monitor": ["outbox_messages", "legacy_messages", "deliveries"],
+    "unacknowledged_alerts_stream": ["outbox_messages", "legacy_messages", "deliveries"],
+    "key_activity_sessions": ["outbox_messages", "legacy_messages"],
 }
 
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_runs_that_bring_late_rows_add_up(spark, tmp_path, job):
     """The newest rows come first and a third of all rows twice; a last run without input changes nothing."""
+    module = jobs if hasattr(jobs, job) else kept
     root, source = str(tmp_path / "in"), data_root("sf0.001")
     tables = {t: spark.read.schema(TABLES[t]).parquet(f"{source}/{t}.parquet") for t in STREAMS[job]}
     spark.read.parquet(f"{source}/account_snapshot.parquet").write.parquet(f"{root}/account_snapshot.parquet")
@@ -36,9 +39,9 @@ def test_runs_that_bring_late_rows_add_up(spark, tmp_path, job):
             time = F.col(times.get(name, "created_at"))
             part = rows.where((time >= middle) if newest else (time < middle) | (F.crc32(time.cast("string")) % 3 == 0))
             part.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
-        getattr(jobs, job)(spark, root, base=str(tmp_path / "out"))
-    result = getattr(jobs, job)(spark, root, base=str(tmp_path / "out"))
-    expected = oracle.duck(getattr(jobs, job.upper() + "_SQL"), root, [*STREAMS[job], "account_snapshot"])
+        getattr(module, job)(spark, root, base=str(tmp_path / "out"))
+    result = getattr(module, job)(spark, root, base=str(tmp_path / "out"))
+    expected = oracle.duck(getattr(module, job.upper() + "_SQL"), root, [*STREAMS[job], "account_snapshot"])
     assert oracle.spark_rows(result)[1] == oracle.rows_of(expected, result.columns)
 
 

@@ -8,7 +8,9 @@ from tests.oracle import compare, data_root
 
 MODULES = ["relayspark.plans.messages", "relayspark.plans.deliveries", "relayspark.plans.headers",
            "relayspark.plans.transfers", "relayspark.plans.changes", "relayspark.plans.audits",
-           "relayspark.plans.reports", "relayspark.streaming.jobs"]
+           "relayspark.plans.reports", "relayspark.plans.lifecycle", "relayspark.plans.replicas",
+           "relayspark.plans.payments", "relayspark.plans.summaries", "relayspark.streaming.jobs",
+           "relayspark.streaming.kept"]
 SHARED = {"UNIFIED_SQL", "UNIQUE_SQL", "CLASSIFIED_SQL"}
 
 
