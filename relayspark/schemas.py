@@ -78,6 +78,23 @@ TOPIC = T.StructType([
     T.StructField("retention_hours", T.IntegerType()),
 ])
 
+INSTANT_PAYMENT = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("payer_id", T.LongType()),
+    T.StructField("payee_id", T.LongType()),
+    T.StructField("amount", T.DoubleType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("paid_at", T.TimestampType()),
+])
+
+RELAY_PROBE = T.StructType([
+    T.StructField("probe_id", T.LongType()),
+    T.StructField("relay", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("sent_at", T.TimestampType()),
+    T.StructField("round_trip_ms", T.DoubleType()),
+])
+
 TABLES = {
     "outbox_messages": MESSAGE,
     "legacy_messages": LEGACY_MESSAGE,
@@ -86,4 +103,6 @@ TABLES = {
     "account_snapshot": ACCOUNT,
     "transfers": TRANSFER,
     "topics": TOPIC,
+    "instant_payments": INSTANT_PAYMENT,
+    "relay_probes": RELAY_PROBE,
 }

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLE_NAMES = ["outbox_messages", "legacy_messages", "deliveries", "account_changes",
-               "account_snapshot", "transfers", "topics"]
+               "account_snapshot", "transfers", "topics", "instant_payments", "relay_probes"]
 
 
 def data_root(sf: str) -> str:
