@@ -1,25 +1,28 @@
-"""Score texts with prediction by partial matching over words and their bytes.
+"""Score texts with prediction by partial matching over bytes.
 
-A word is predicted from the longest context that knows it; every escape to a
-shorter context has a probability estimated from that context's own counts, and
-the shorter one leaves out what the longer could have predicted:
+Every byte is predicted from the longest context that has been seen:
 
-* the first two bytes, given the last three of the word before;
-* the word as a whole, given its first bytes;
-* a trie of byte contexts inside words, which can spell any word.
+* for the first two bytes of a word, the last three of the word before;
+* all bytes of the word so far, from its beginning;
+* the last five bytes, then four, and so on down to none.
 
-For a fixed model, leaving out symbols is a factor per context, so it is
-computed once and not per text. All but the first of these are the same
-wherever a word stands, so they are computed once per distinct word. Frequent
-words are looked up inside the tasks that read the texts; the others are
-joined, so no join key is frequent.
+A context gives a byte that followed it its share of the count. It keeps back half
+a count for each kind of follower: that is the probability of an escape to the
+next shorter context, which then leaves out what the longer one could have
+predicted. So the probabilities of all next bytes add up to one.
+
+For a fixed model a word's probability is the same wherever it stands, save for
+its first two bytes. So each distinct word is scored once, and so is each joint
+between the end of a word and the beginning of the next. Contexts, words and
+joints are tables that grow with the corpus. Tasks that read the texts look up
+the frequent ones, of which there can only be so many; the others are joined,
+so no join key is frequent.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -31,15 +34,17 @@ from pyspark.sql import functions as F
 from relayspark.llm.text import slices, words
 from relayspark.session import Scratch
 
-#: Bytes of context. A context and its symbol are packed in one 64-bit code, with their length above bit 56.
-ORDER = 4
-#: Trie entries, and joints, that the driver and each task hold, at 16 bytes each.
-MAX_ENTRIES = 1_000_000
-#: Words at least this frequent are looked up in the tasks: at most 1 / FREQUENT of them can exist.
+#: Bytes of the longest context that does not start with its word. With the byte it
+#: predicts it is packed in one 64-bit code, with their number above bit 56.
+ORDER = 5
+#: Words and joints at least this frequent are looked up in the tasks: at most 1 / FREQUENT of each can exist.
 FREQUENT = 1e-6
 #: Distinct words that a counting task holds before it passes them on.
 HELD_WORDS = 500_000
-END = b""
+END, SPACE = b"", 32
+#: Values of the bytes in the hash of a word's beginning, drawn once from a fixed seed, and the hash's multiplier.
+BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+STEP = 0x9E3779B97F4A7C15
 
 
 def _packed(gram: np.ndarray, length: np.ndarray | int) -> np.ndarray:
@@ -48,48 +53,34 @@ def _packed(gram: np.ndarray, length: np.ndarray | int) -> np.ndarray:
     return (gram & ((np.uint64(1) << bits) - np.uint64(1))) | (np.asarray(length, dtype=np.uint64) << np.uint64(56))
 
 
-def _grams(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For words written as `` a bc ``: where each starts, and per byte the bytes up to it and how many count.
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(29))).view(np.int64)
+
+
+def nodes(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every beginning of every word, the space after it included, in order.
 
-    A word begins after a space and ends with one; its contexts reach back to the first space only.
+    Gives each one's hash, the hash of the beginning one byte shorter (0 for
+    none), the code of its last bytes back to the space before the word, and the
+    places where the words end.
     """
     text = np.frombuffer(b" " + b" ".join(tokens) + b" ", dtype=np.uint8)
-    at = np.arange(len(text))
-    starts = np.cumsum([0, *(len(t) + 1 for t in tokens[:-1])])
-    last = np.zeros(len(text), dtype=np.int64)
-    last[starts] = starts
-    before = np.maximum.accumulate(last)
-    before = np.append(0, before[:-1])
+    sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens)) + 1
+    ends = np.cumsum(sizes)
+    begin = np.repeat(ends - sizes, sizes)  # the space before the word of each byte after the first
+    at = np.arange(1, len(text))
     gram = np.zeros(len(text), dtype=np.uint64)
-    for back in range(ORDER + 1):
+    for back in range(min(ORDER + 1, len(text))):
         gram[back:] |= text[:len(text) - back].astype(np.uint64) << np.uint64(8 * back)
-    return starts, gram, np.minimum(at - before, ORDER) + 1
-
-
-@dataclass(frozen=True)
-class Trie:
-    """Sorted codes of seen grams with the log10 probability of their last byte, and of contexts with their escape."""
-
-    grams: np.ndarray
-    seen: np.ndarray
-    contexts: np.ndarray
-    escape: np.ndarray
-
-    def score(self, tokens: list[bytes]) -> np.ndarray:
-        """log10 probability of each word, its end included."""
-        starts, gram, length = _grams(tokens)
-        total = np.zeros(len(gram))
-        open_ = np.arange(1, len(gram))
-        for size in range(ORDER + 1, 0, -1):
-            here = open_[length[open_] >= size]
-            place, found = _lookup(self.grams, _packed(gram[here], size))
-            total[here[found]] += self.seen[place[found]]
-            missed = here[~found]
-            place, known = _lookup(self.contexts, _packed(gram[missed] >> np.uint64(8), size - 1))
-            total[missed[known]] += self.escape[place[known]]
-            open_ = np.concatenate((open_[length[open_] < size], missed))
-        total[open_] -= np.log10(256)
-        return np.add.reduceat(total, starts + 1)
+    codes = _packed(gram[1:], np.minimum(at - begin, ORDER) + 1)
+    power = np.cumprod(np.append(np.uint64(1), np.full(len(text) - 1, STEP, dtype=np.uint64)))
+    back_power = np.cumprod(np.append(np.uint64(1), np.full(len(text) - 1, pow(STEP, -1, 2**64), dtype=np.uint64)))
+    sums = np.cumsum(BYTES[text] * power)
+    own = _mixed((sums[1:] - sums[begin]) * back_power[begin])
+    parent = np.append(0, own[:-1])
+    parent[begin + 1 == at] = 0
+    return own, parent, codes, ends - 1
 
 
 def _lookup(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,42 +90,79 @@ def _lookup(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place, table[place] == codes
 
 
-def _summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    unique, place = np.unique(codes, return_inverse=True)
-    return unique, np.bincount(place, weights=n, minlength=len(unique))
-
-
-def build_trie(codes: np.ndarray, n: np.ndarray) -> Trie:
-    """The trie of the counted grams; each also counts for all of its shorter endings."""
+def _shares(context: np.ndarray, count: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each counted follower, and per context the factor of all others after an escape."""
+    total, kinds = np.bincount(context, count), np.bincount(context)
+    escape = kinds / (2 * total)
+    rest = np.maximum(1 - np.bincount(context, shorter), 1e-12)
+    return (1 - escape[context]) * count / total[context], escape / rest
+
+
+def short_contexts(pairs: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A 256 x 256 table: the probability of each byte after each byte. ``pairs`` are two bytes in one number."""
+    alone = np.full(256, 1 / 256)
+    if not len(pairs):
+        return np.tile(alone, (256, 1))
+    followers, place = np.unique(pairs & 255, return_inverse=True)
+    p, others = _shares(np.zeros(len(followers), dtype=np.int64), np.bincount(place, count), alone[followers])
+    alone = alone * others[0]
+    alone[followers] = p
+    table = np.tile(alone, (256, 1))
+    before, context = np.unique(pairs >> 8, return_inverse=True)
+    p, others = _shares(context, count, alone[pairs & 255])
+    table[before] *= others[:, None]
+    table[pairs >> 8, pairs & 255] = p
+    return table
+
+
+def last_bytes(codes: np.ndarray, n: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each code after those before it.
+
+    The codes agree in the two bytes before the last. Those with a count make the
+    trie; each also counts for all of its endings. ``short`` has the answers of
+    contexts of one byte.
+    """
+    learned = n > 0
     size = (codes >> np.uint64(56)).astype(np.int64)
-    levels: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    more = (codes[:0], n[:0].astype(np.float64))
-    for length in range(ORDER + 1, 0, -1):
-        own = size == length
-        levels[length] = _summed(np.append(codes[own], more[0]), np.append(n[own], more[1]))
-        more = (_packed(levels[length][0], length - 1), levels[length][1])
-    parts, lower = [], (codes[:0], np.zeros(0))
-    for length in range(1, ORDER + 2):
+    counted, levels = (codes[learned][:0], np.zeros(0)), {}
+    for length in range(ORDER + 1, 2, -1):
+        own = learned & (size == length)
+        grams, place = np.unique(np.append(codes[own], counted[0]), return_inverse=True)
+        levels[length] = grams, np.bincount(place, np.append(n[own], counted[1]), len(grams))
+        counted = _packed(grams, length - 1), levels[length][1]
+    total, open_ = np.zeros(len(codes)), np.arange(len(codes))
+    known, lower = {}, None
+    for length in range(3, ORDER + 2):
         grams, count = levels[length]
+        if not len(grams):
+            break
+        shorter = (short[(grams >> np.uint64(8) & np.uint64(255)).astype(int), (grams & np.uint64(255)).astype(int)] if lower is None
+                   else lower[1][np.searchsorted(lower[0], _packed(grams, length - 1))])
         held = grams & ((np.uint64(1) << np.uint64(56)) - np.uint64(1))
-        contexts, place = np.unique(_packed(held >> np.uint64(8), length - 1), return_inverse=True)
-        total = np.bincount(place, weights=count, minlength=len(contexts))
-        kinds = np.bincount(place, minlength=len(contexts))
-        p = count / (total + kinds)[place]
-        if length == 1:
-            shorter = np.full(len(grams), 1 / 256)
-        else:
-            shorter = lower[1][np.searchsorted(lower[0], _packed(held, length - 1))]
-        rest = np.maximum(1 - np.bincount(place, weights=shorter, minlength=len(contexts)), 1e-12)
-        parts.append((grams, np.log10(p), contexts, np.log10(kinds / (total + kinds) / rest)))
-        lower = (grams, p)
-    return Trie(*(np.concatenate(x) for x in zip(*parts)))
-
-
-def _joints(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
-    """All words of some texts, and per word a code of its first bytes below those of the end of the word before.
-
-    The first word of a text has an empty word before it.
+        contexts, context = np.unique(held >> np.uint64(8), return_inverse=True)
+        p, others = _shares(context, count, shorter)
+        known[length], lower = (grams, np.log10(p), contexts, np.log10(others)), (grams, p)
+    for length in range(ORDER + 1, 2, -1):
+        if length in known:
+            grams, p, contexts, others = known[length]
+            here = open_[size[open_] >= length]
+            place, found = _lookup(grams, _packed(codes[here], length))
+            total[here[found]] += p[place[found]]
+            missed = here[~found]
+            held = _packed(codes[missed], length) & ((np.uint64(1) << np.uint64(56)) - np.uint64(1))
+            place, seen = _lookup(contexts, held >> np.uint64(8))
+            total[missed[seen]] += others[place[seen]]
+            open_ = np.concatenate((open_[size[open_] < length], missed))
+    left = codes[open_]
+    total[open_] += np.log10(short[(left >> np.uint64(8) & np.uint64(255)).astype(int), (left & np.uint64(255)).astype(int)])
+    return total
+
+
+def joints(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
+    """All words of some texts, and per word a code: the last bytes of the word before, then its own first two.
+
+    The first word of a text has nothing before it. The end of a text begins with
+    a space and has no second byte.
     """
     tokens = [t for text in texts for t in text]
     sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
@@ -145,67 +173,39 @@ def _joints(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
     code = known.copy()
     for back in (3, 2, 1):
         code = code << 8 | np.where(known >= back, text[starts - 1 - back], 0)
-    head = np.where(sizes > 0, text[starts].astype(np.int64) << 8 | text[starts + 1], 32)
-    return tokens, code << 16 | head
-
-
-@dataclass(frozen=True)
-class Joints:
-    """log10 factors by which the word before changes the probability of a word's first bytes."""
-
-    pairs: np.ndarray
-    factor: np.ndarray
-    tails: np.ndarray
-    escape: np.ndarray
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        place, found = _lookup(self.pairs, codes)
-        total = np.zeros(len(codes))
-        total[found] = self.factor[place[found]]
-        place, known = _lookup(self.tails, codes[~found] >> 16)
-        total[~found] = np.where(known, self.escape[place] if len(self.tails) else 0.0, 0.0)
-        return total
-
-
-def build_joints(codes: np.ndarray, n: np.ndarray) -> Joints:
-    order = np.argsort(codes)
-    codes, n = codes[order], n[order].astype(np.float64)
-    tails, tail = np.unique(codes >> 16, return_inverse=True)
-    _, head = np.unique(codes & 0xFFFF, return_inverse=True)
-    alone = (np.bincount(head, weights=n) / max(n.sum(), 1))[head]
-    total, kinds = np.bincount(tail, weights=n), np.bincount(tail)
-    rest = np.maximum(1 - np.bincount(tail, weights=alone), 1e-9)
-    return Joints(codes, np.log10(n / (total + kinds)[tail] / alone), tails, np.log10(kinds / (total + kinds) / rest))
+    return tokens, code << 16 | np.where(sizes > 0, text[starts].astype(np.int64) << 8 | text[starts + 1], SPACE << 8)
 
 
 def count_words(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
     """``word, joint, n``: every distinct word of ``docs``, and every joint between two words, each with null for the other.
 
-    Only rows where ``learn`` holds add to ``n`` and have joints.
+    Only rows where ``learn`` holds add to ``n``.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[bool, Counter] = {True: Counter(), False: Counter()}
-        joints: Counter = Counter()
+        between: Counter = Counter()
 
         def flush() -> Iterator[pd.DataFrame]:
             for learned, counter in held.items():
                 yield pd.DataFrame({"word": list(counter), "joint": None,
                                     "n": list(counter.values()) if learned else 0})
                 counter.clear()
-            yield pd.DataFrame({"word": None, "joint": list(joints), "n": list(joints.values())})
-            joints.clear()
+            yield pd.DataFrame({"word": None, "joint": list(between), "n": list(between.values())})
+            between.clear()
 
         for batch in batches:
             for part in slices(batch["text"]):
                 learned = batch["learn"].loc[part.index].to_numpy(dtype=bool)
                 texts = [[*words(t), END] for t in part]
-                for text_words, learn_it in zip(texts, learned):
-                    held[bool(learn_it)].update(text_words)
-                if learned.any():
-                    codes, n = np.unique(_joints([t for t, yes in zip(texts, learned) if yes])[1], return_counts=True)
-                    joints.update(dict(zip(codes.tolist(), n.tolist())))
-                if sum(map(len, held.values())) + len(joints) > HELD_WORDS:
+                for yes in (True, False):
+                    chosen = [t for t, own in zip(texts, learned) if own == yes]
+                    if chosen:
+                        tokens, codes = joints(chosen)
+                        held[yes].update(tokens)
+                        codes, n = np.unique(codes, return_counts=True)
+                        between.update(dict(zip(codes.tolist(), (n * yes).tolist())))
+                if sum(map(len, held.values())) + len(between) > HELD_WORDS:
                     yield from flush()
         yield from flush()
 
@@ -214,33 +214,90 @@ def count_words(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
             .groupBy("word", "joint").agg(F.sum("n").alias("n")))
 
 
-def train(counted: DataFrame) -> Trie:
-    """Count the byte contexts of all learned words and build the trie.
+def _escapes(rows: DataFrame, context: list[str], p: str, n: str = "n") -> DataFrame:
+    """Per context its ``total``, the probability ``escape`` and the factor ``others`` of bytes that never followed it."""
+    escape = F.count(F.lit(1)) / (2 * F.sum(n))
+    return rows.where(F.col(n) > 0).groupBy(*context).agg(
+        F.sum(n).alias("total"), escape.alias("escape"),
+        F.log10(escape / F.greatest(1 - F.sum(F.pow(F.lit(10.0), p)), F.lit(1e-12))).alias("others"))
 
-    While there are more than ``MAX_ENTRIES`` contexts, the rarest are counted
-    under a context one byte shorter, so every byte learned from keeps counting.
+
+def _predicted(n: str, p: Column) -> Column:
+    """log10 probability of a byte in its context, or with an escape to the shorter one that gives it ``p``."""
+    return (F.when(F.col(n) > 0, F.log10((1 - F.col("escape")) * F.col(n) / F.col("total")))
+            .otherwise(F.coalesce("others", F.lit(0.0)) + p))
+
+
+def spell(counted: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The log10 probability of each distinct word, and of the first and second bytes of words.
+
+    ``counted`` has each ``word`` and how often it was learned, ``n``. Returns
+    ``item, spelled`` with the hash of the word, and ``code, p`` for the beginnings of one and two bytes.
     """
 
-    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own, parent, codes, ends = nodes(batch["word"].tolist())
+            n = np.repeat(batch["n"].to_numpy(), np.diff(ends, prepend=-1))
+            own, first, place = np.unique(own, return_index=True, return_inverse=True)
+            yield pd.DataFrame({"node": own, "parent": parent[first], "code": codes[first].view(np.int64),
+                                "n": np.bincount(place, n, len(own)).astype(np.int64)})
+
+    # Words with a common beginning lie together, so a task passes most beginnings on once.
+    tree = scratch.store(counted.repartition(F.substring("word", 1, 3)).sortWithinPartitions("word")
+                         .mapInPandas(beginnings, "node long, parent long, code long, n long")
+                         .groupBy("node").agg(F.first("parent").alias("parent"), F.first("code").alias("code"), F.sum("n").alias("n")))
+    grams = tree.groupBy("code").agg(F.sum("n").alias("n"))
+    pair = F.col("code").bitwiseAND(0xFFFF)
+    pairs = grams.where("n > 0").groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).toPandas()  # 65,536 at most
+    short = short_contexts(pairs["pair"].to_numpy(), pairs["n"].to_numpy())
+
+    def ending(rows: pd.DataFrame) -> pd.DataFrame:
+        p = last_bytes(rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy(), short)
+        return pd.DataFrame({"code": rows["code"], "p": p})
+
+    before = F.shiftright("code", 8).bitwiseAND(0xFFFF)
+    shorter = grams.withColumn("before", before).groupBy("before").applyInPandas(ending, "code long, p double")
+    tree = scratch.store(tree.join(shorter, "code"))
+    contexts = _escapes(tree, ["parent"], "p")
+    tree = scratch.store(tree.join(contexts, "parent", "left").select("node", "code", _predicted("n", F.col("p")).alias("p")))
+
+    heads = tree.where(F.shiftright("code", 56) <= 3).select("code", "p")  # one or two bytes after a space: 65,792 at most
+    known = heads.toPandas().sort_values("code")
+    head_codes, head_p = known["code"].to_numpy(), known["p"].to_numpy()
+
+    def ways(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens = batch["word"].tolist()
-            starts, gram, length = _grams(tokens)
-            n = np.repeat(batch["n"].to_numpy(dtype=np.float64), [len(t) + 1 for t in tokens])
-            codes, total = _summed(_packed(gram[1:], length[1:]), n)
-            yield pd.DataFrame({"code": codes.view(np.int64), "n": total.astype(np.int64)})
-
-    scratch = Scratch(counted.sparkSession, "contexts")
-    total = F.sum("n").alias("n")
-    found = scratch.store(counted.where("n > 0").mapInPandas(grams, "code long, n long").groupBy("code").agg(total))
-    floor = 2
-    while found.count() > MAX_ENTRIES:
-        size = F.shiftright("code", 56)
-        shorter = F.expr("((code >> 56) - 1) << 56 | (code & ((1L << cast(8 * ((code >> 56) - 1) as int)) - 1))")
-        found = scratch.store(found.withColumn("code", F.when((F.col("n") < floor) & (size > 1), shorter)
-                                               .otherwise(F.col("code"))).groupBy("code").agg(total))
-        floor *= 2
-    rows = found.toArrow()
-    return build_trie(rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy())
+            own, _, codes, ends = nodes(batch["word"].tolist())
+            codes, item = codes.view(np.int64), np.repeat(own[ends], np.diff(ends, prepend=-1))
+            head = codes >> 56 <= 3
+            items, place = np.unique(item[head], return_inverse=True)
+            yield pd.DataFrame({"item": items, "node": pd.Series([None] * len(items), dtype="Int64"),
+                                "p": np.bincount(place, head_p[np.searchsorted(head_codes, codes[head])], len(items))})
+            yield pd.DataFrame({"item": item[~head], "node": pd.Series(own[~head], dtype="Int64"), "p": 0.0})
+
+    steps = counted.mapInPandas(ways, "item long, node long, p double")
+    deeper = steps.where("node IS NOT NULL").select("item", "node").join(tree.select("node", "p"), "node").select("item", "p")
+    spelled = steps.where("node IS NULL").select("item", "p").unionByName(deeper).groupBy("item").agg(F.sum("p").alias("spelled"))
+    return spelled, heads
+
+
+def join_words(between: DataFrame, heads: DataFrame) -> DataFrame:
+    """``joint, n, score``: the log10 factor by which the word before changes the probability of a word's first two bytes."""
+    first, second = F.shiftright("joint", 8).bitwiseAND(255), F.col("joint").bitwiseAND(255)
+    rows = between.select("joint", "n", F.shiftright("joint", 16).alias("tail"), first.alias("first"), second.alias("second"))
+    size, last = F.shiftright("code", 56), F.col("code").bitwiseAND(255)
+    one = F.broadcast(heads.where(size == 2).select(last.alias("first"), F.col("p").alias("p1")))
+    two = F.broadcast(heads.where(size == 3).select(F.shiftright("code", 8).bitwiseAND(255).alias("first"), last.alias("second"),
+                                                    F.col("p").alias("p2")))
+    begun = rows.groupBy("tail", "first").agg(F.sum("n").alias("n")).join(one, "first")
+    begun = begun.join(_escapes(begun, ["tail"], "p1"), "tail", "left").select(
+        "tail", "first", (_predicted("n", F.col("p1")) - F.col("p1")).alias("factor1"))
+    rest = rows.where(F.col("first") != SPACE).join(two, ["first", "second"])
+    rest = rest.join(_escapes(rest, ["tail", "first"], "p2"), ["tail", "first"], "left").select(
+        "joint", (_predicted("n", F.col("p2")) - F.col("p2")).alias("factor2"))
+    return rows.join(begun, ["tail", "first"]).join(rest, "joint", "left").select(
+        "joint", "n", (F.col("factor1") + F.coalesce("factor2", F.lit(0.0))).alias("score"))
 
 
 def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -256,70 +313,68 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     spark = docs.sparkSession
     scratch = Scratch(spark, "scoring")
     both = scratch.store(count_words(docs, learn, text))
-    counted = both.where(F.col("word").isNotNull()).select("word", "n")
-    pairs, floor = both.where(F.col("joint").isNotNull()).select("joint", "n"), 1
-    while pairs.where(F.col("n") >= floor).count() > MAX_ENTRIES:
-        floor *= 2
-    pairs = pairs.where(F.col("n") >= floor).toArrow()
-    near = build_joints(pairs["joint"].to_numpy(), pairs["n"].to_numpy())
-    near = spark.sparkContext.broadcast((near.pairs, near.factor, near.tails, near.escape))
-    model = train(counted)
-    arrays = spark.sparkContext.broadcast((model.grams, model.seen, model.contexts, model.escape))
+    counted, between = both.where("word IS NOT NULL").select("word", "n"), both.where("word IS NULL").select("joint", "n")
     train_tokens, known = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     mass = train_tokens + 0.5 * (known + 1)
+    spelled, heads = spell(counted, scratch)
 
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie = Trie(*arrays.value)
+    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(spelled=trie.score(batch["word"].tolist()))
-
-    spelled = scratch.store(counted.mapInPandas(spell, "word binary, n long, spelled double"))
-    covered = spelled.where("n > 0").agg(F.coalesce(F.sum(F.pow(F.lit(10.0), "spelled")), F.lit(0.0))).first()[0]
-    escape = np.log10(known / (train_tokens + known) / max(1 - covered, 1e-9)) if known else 0.0
-    table = spelled.select(
-        "word", "n", F.log10((F.col("n") + 0.5) / mass).alias("base"),
-        F.when(F.col("n") > 0, F.log10(F.col("n") / (train_tokens + known)))
-        .otherwise(F.col("spelled") + float(escape)).alias("score"))
-    frequent = table.where(F.col("n") > FREQUENT * train_tokens).toPandas()
+            own, _, _, ends = nodes(batch["word"].tolist())
+            yield batch.assign(item=own[ends])
+
+    table = scratch.store(counted.mapInPandas(named, "word binary, n long, item long").join(spelled, "item").select(
+        "item", "word", "n", F.log10((F.col("n") + 0.5) / mass).alias("base"), F.col("spelled").alias("score")))
+    joined = scratch.store(join_words(between, heads))
+    floor = FREQUENT * train_tokens
+    frequent = table.where(F.col("n") > floor).select("word", "base", "score").toPandas()
     lookup = spark.sparkContext.broadcast((dict(zip(frequent["word"].map(bytes), range(len(frequent)))),
                                            frequent["base"].to_numpy(), frequent["score"].to_numpy()))
+    frequent = joined.where(F.col("n") > floor).select("joint", "score").toPandas().sort_values("joint")
+    near = spark.sparkContext.broadcast((frequent["joint"].to_numpy(), frequent["score"].to_numpy()))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places, base, logp = lookup.value
-        joints = Joints(*near.value)
+        pairs, factor = near.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch["text"]):
                 texts = [[*words(t), END] for t in part]
                 sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
-                tokens, codes = _joints(texts)
+                tokens, codes = joints(texts)
                 doc = np.repeat(np.arange(len(texts)), sizes)
                 at = np.fromiter(map(places.get, tokens, repeat(-1)), dtype=np.int64, count=len(tokens))
                 own, rare = at >= 0, np.flatnonzero(at < 0)
                 base_sum, score_sum = (np.bincount(doc[own], weights=x[at[own]], minlength=len(texts)) for x in (base, logp))
-                score_sum += np.bincount(doc, weights=joints.score(codes), minlength=len(texts))
+                place, found = _lookup(pairs, codes)
+                score_sum += np.bincount(doc[found], weights=factor[place[found]], minlength=len(texts))
                 rows = batch.loc[part.index]
                 yield pd.DataFrame({"row": row + np.arange(len(texts)), "doc_id": rows["doc_id"].to_numpy(),
                                     "learned": rows["learned"].to_numpy(), "n_tokens": sizes, "base": base_sum,
                                     "score": score_sum, "n_known": np.bincount(doc[own], minlength=len(texts)),
-                                    "word": None, "times": 0})
+                                    "item": None, "joint": None, "times": 0})
                 left = Counter(zip(doc[rare].tolist(), map(tokens.__getitem__, rare.tolist())))
-                yield pd.DataFrame({"row": row + np.fromiter((d for d, _ in left), dtype=np.int64, count=len(left)),
-                                    "doc_id": None, "learned": None, "n_tokens": 0, "base": 0.0, "score": 0.0,
-                                    "n_known": 0, "word": [w for _, w in left], "times": list(left.values())})
+                item, _, _, ends = nodes([w for _, w in left]) if left else (np.zeros(0, dtype=np.int64), 0, 0, slice(0))
+                loose = Counter(zip(doc[~found].tolist(), codes[~found].tolist()))
+                for name, values, counts in (("item", item[ends], left), ("joint", [c for _, c in loose], loose)):
+                    yield pd.DataFrame({"row": row + np.fromiter((d for d, _ in counts), dtype=np.int64, count=len(counts)),
+                                        "doc_id": None, "learned": None, "n_tokens": 0, "base": 0.0, "score": 0.0, "n_known": 0,
+                                        "item": None, "joint": None, "times": list(counts.values())} | {name: values})
                 row += len(texts)
 
     sums = scratch.store(
         docs.select(F.col(doc_id).cast("string").alias("doc_id"), learn.alias("learned"), F.col(text).alias("text"))
         .mapInPandas(add_up, "row long, doc_id string, learned boolean, n_tokens long, base double, score double, "
-                             "n_known long, word binary, times long")
+                             "n_known long, item long, joint long, times long")
         .withColumn("doc_id", F.col("doc_id").cast(docs.schema[doc_id].dataType)))
-    rare = (sums.where(F.col("word").isNotNull()).select("row", "word", "times").join(table, "word")
-            .groupBy("row").agg(F.sum(F.col("times") * F.col("base")).alias("rare_base"),
-                                F.sum(F.col("times") * F.col("score")).alias("rare_score"),
-                                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known")))
-    zero = F.lit(0)
-    return (sums.where(F.col("word").isNull()).join(rare, "row", "left")
+    times, zero = F.col("times"), F.lit(0)
+    of_words = sums.where("item IS NOT NULL").select("row", "item", "times").join(table, "item").select(
+        "row", (times * F.col("base")).alias("base"), (times * F.col("score")).alias("score"), F.when(F.col("n") > 0, times).otherwise(0).alias("n"))
+    of_joints = sums.where("joint IS NOT NULL").select("row", "joint", "times").join(joined, "joint").select(
+        "row", F.lit(0.0).alias("base"), (times * F.col("score")).alias("score"), F.lit(0).cast("long").alias("n"))
+    rare = of_words.unionByName(of_joints).groupBy("row").agg(
+        F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"), F.sum("n").alias("rare_known"))
+    return (sums.where("item IS NULL AND joint IS NULL").join(rare, "row", "left")
             .select("doc_id", "learned", "n_tokens",
                     (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
                     F.lit(train_tokens).cast("long").alias("train_tokens"),

@@ -224,12 +224,72 @@ def test_scores(spark, prose):
     assert got[61].score < got[60].score <= 0
 
 
-def test_trie_is_a_distribution():
-    tokens = [b"ab", b"a", b"", b"ba", b"abab"]
-    _, gram, length = lm_scoring._grams(tokens)
-    codes, n = lm_scoring._summed(lm_scoring._packed(gram[1:], length[1:]), np.ones(len(gram) - 1))
-    trie = lm_scoring.build_trie(codes, n)
-    # After "a", the next byte is one of 256.
-    spelled = trie.score([b"a" + bytes([b]) for b in range(256) if b != 32] + [b"a"])
-    ends = trie.score([b"a" + bytes([b]) + b"zzzz" for b in range(256) if b != 32])
-    assert np.isfinite(spelled).all() and np.isfinite(ends).all() and (10.0 ** spelled).sum() <= 1
+class SlowModel:
+    """The same contexts as plain dictionaries, byte by byte."""
+
+    def __init__(self, texts):
+        self.seen = {}
+        for text in texts:
+            before = b""
+            for word in [*words(text), b""]:
+                spelled = b" " + word + b" "
+                for i in range(1, len(spelled)):
+                    for context in self.contexts(before, spelled, i):
+                        self.seen.setdefault(context, Counter())[spelled[i]] += 1
+                before = word
+
+    @staticmethod
+    def contexts(before, spelled, i):
+        """From the longest to the shortest."""
+        if i < 3 and (i == 1 or spelled[1:2] != b" "):
+            yield "between", before[-3:], spelled[:i]
+        yield "beginning", spelled[:i]
+        for k in range(min(i, 5), -1, -1):
+            yield "last", spelled[i - k:i]
+
+    def probability(self, contexts, byte):
+        if not contexts:
+            return 1 / 256
+        followers = self.seen.get(contexts[0])
+        shorter = self.probability(contexts[1:], byte)
+        if not followers:
+            return shorter
+        escape = len(followers) / (2 * followers.total())
+        if byte in followers:
+            return (1 - escape) * followers[byte] / followers.total()
+        return escape * shorter / (1 - sum(self.probability(contexts[1:], b) for b in followers))
+
+    def score(self, before, word):
+        spelled = b" " + word + b" "
+        return sum(np.log10(self.probability(list(self.contexts(before, spelled, i)), spelled[i])) for i in range(1, len(spelled)))
+
+
+def test_scores_match_a_byte_by_byte_model(spark, monkeypatch):
+    rnd = random.Random(6)
+    vocabulary_ = ["".join(rnd.choices("abcé", k=rnd.randint(1, 8))) for _ in range(40)]
+    texts = [" ".join(rnd.choices(vocabulary_, k=rnd.randint(0, 12))) for _ in range(25)]
+    new = ["", "abc abd", "zebra a a", "é" * 9, "abca" * 6, " ".join(vocabulary_), texts[0] + " Ab"]
+    model = SlowModel(texts)
+    docs = frame(spark, texts + new)
+    for frequent in (lm_scoring.FREQUENT, 0.05):  # with the larger one, most words and joints are joined
+        monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+        got = {r.doc_id: r.score for r in lm_scoring.score(docs, F.col("doc_id") < 25).collect()}
+        for i, text in enumerate(texts + new):
+            tokens = [*words(text), b""]
+            assert abs(got[i] - sum(model.score(a, b) for a, b in zip([b"", *tokens], tokens))) < 1e-6
+
+
+def test_probabilities_of_all_next_words_add_up_to_one():
+    model = SlowModel(["ab a", "a b ab abab", "ba"])
+
+    def reached(before, word, left):
+        """What the words that start with ``word`` get, as far as ``left`` more bytes tell."""
+        total = 0.0
+        for byte in b"abz ":
+            spelled = b" " + word + bytes([byte])
+            p = model.probability(list(model.contexts(before, spelled, len(spelled) - 1)), byte)
+            total += p * (reached(before, word + bytes([byte]), left - 1) if byte != 32 and left else 1)
+        return total
+
+    for before in (b"", b"a", b"abab", b"z"):
+        assert 0.5 < reached(before, b"", 5) <= 1 + 1e-9
