@@ -39,6 +39,8 @@ from relayspark.session import Scratch
 ORDER = 5
 #: Words and joints at least this frequent are looked up in the tasks: at most 1 / FREQUENT of each can exist.
 FREQUENT = 1e-6
+#: Words that are spelled together.
+BLOCK_WORDS = 200_000
 #: Distinct words that a counting task holds before it passes them on.
 HELD_WORDS = 500_000
 END, SPACE = b"", 32
@@ -232,53 +234,76 @@ def spell(counted: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The log10 probability of each distinct word, and of the first and second bytes of words.
 
     ``counted`` has each ``word`` and how often it was learned, ``n``. Returns
-    ``item, spelled`` with the hash of the word, and ``code, p`` for the beginnings of one and two bytes.
-    """
+    ``item, word, n, score`` with the hash of the word, and ``code, p`` for the
+    beginnings of one and two bytes.
 
-    def beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Words are dealt into blocks in alphabetical order, so words with a common
+    beginning lie together and a block knows nearly all followers of its
+    contexts. Only the beginnings of its first and last word can go on in
+    another block: their followers are counted over all blocks before.
+    """
+    size = -(-counted.count() // BLOCK_WORDS) or 1
+    blocks = scratch.store(counted.repartitionByRange(size, "word").sortWithinPartitions("word")
+                           .withColumn("block", F.spark_partition_id()))
+    ends_of = blocks.groupBy("block").agg(F.min("word").alias("first"), F.max("word").alias("last")).collect()
+    # Every word begins with one of 256 bytes; these beginnings and none at all are open, too.
+    edge = [bytes([b]) for b in range(256) if b != SPACE] + [bytes(w) for r in ends_of for w in (r["first"], r["last"])]
+    open_contexts = np.unique(np.append(0, nodes(edge)[0]))
+
+    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own, parent, codes, ends = nodes(batch["word"].tolist())
-            n = np.repeat(batch["n"].to_numpy(), np.diff(ends, prepend=-1))
-            own, first, place = np.unique(own, return_index=True, return_inverse=True)
-            yield pd.DataFrame({"node": own, "parent": parent[first], "code": codes[first].view(np.int64),
-                                "n": np.bincount(place, n, len(own)).astype(np.int64)})
-
-    # Words with a common beginning lie together, so a task passes most beginnings on once.
-    tree = scratch.store(counted.repartition(F.substring("word", 1, 3)).sortWithinPartitions("word")
-                         .mapInPandas(beginnings, "node long, parent long, code long, n long")
-                         .groupBy("node").agg(F.first("parent").alias("parent"), F.first("code").alias("code"), F.sum("n").alias("n")))
-    grams = tree.groupBy("code").agg(F.sum("n").alias("n"))
+            sizes = np.diff(ends, prepend=-1)
+            rows = pd.DataFrame({"block": np.repeat(batch["block"].to_numpy(), sizes), "code": codes.view(np.int64),
+                                 "n": np.repeat(batch["n"].to_numpy(), sizes)})
+            yield rows.groupby(["block", "code"], as_index=False).sum().assign(context=pd.Series(dtype="Int64"))
+            _, shared = _lookup(open_contexts, parent)
+            rows = rows[shared].assign(context=parent[shared], block=-1)
+            yield rows.groupby(["block", "code", "context"], as_index=False).sum().astype({"context": "Int64"})
+
+    found = scratch.store(blocks.mapInPandas(grams, "block int, code long, n long, context long")
+                          .groupBy("block", "code", "context").agg(F.sum("n").alias("n")))
+    codes = found.where("context IS NULL").groupBy("code").agg(F.sum("n").alias("n"))
     pair = F.col("code").bitwiseAND(0xFFFF)
-    pairs = grams.where("n > 0").groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).toPandas()  # 65,536 at most
+    pairs = codes.where("n > 0").groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).toPandas()  # 65,536 at most
     short = short_contexts(pairs["pair"].to_numpy(), pairs["n"].to_numpy())
 
     def ending(rows: pd.DataFrame) -> pd.DataFrame:
-        p = last_bytes(rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy(), short)
-        return pd.DataFrame({"code": rows["code"], "p": p})
+        return pd.DataFrame({"code": rows["code"], "p": last_bytes(rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy(), short)})
 
     before = F.shiftright("code", 8).bitwiseAND(0xFFFF)
-    shorter = grams.withColumn("before", before).groupBy("before").applyInPandas(ending, "code long, p double")
-    tree = scratch.store(tree.join(shorter, "code"))
-    contexts = _escapes(tree, ["parent"], "p")
-    tree = scratch.store(tree.join(contexts, "parent", "left").select("node", "code", _predicted("n", F.col("p")).alias("p")))
-
-    heads = tree.where(F.shiftright("code", 56) <= 3).select("code", "p")  # one or two bytes after a space: 65,792 at most
-    known = heads.toPandas().sort_values("code")
-    head_codes, head_p = known["code"].to_numpy(), known["p"].to_numpy()
-
-    def ways(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own, _, codes, ends = nodes(batch["word"].tolist())
-            codes, item = codes.view(np.int64), np.repeat(own[ends], np.diff(ends, prepend=-1))
-            head = codes >> 56 <= 3
-            items, place = np.unique(item[head], return_inverse=True)
-            yield pd.DataFrame({"item": items, "node": pd.Series([None] * len(items), dtype="Int64"),
-                                "p": np.bincount(place, head_p[np.searchsorted(head_codes, codes[head])], len(items))})
-            yield pd.DataFrame({"item": item[~head], "node": pd.Series(own[~head], dtype="Int64"), "p": 0.0})
-
-    steps = counted.mapInPandas(ways, "item long, node long, p double")
-    deeper = steps.where("node IS NOT NULL").select("item", "node").join(tree.select("node", "p"), "node").select("item", "p")
-    spelled = steps.where("node IS NULL").select("item", "p").unionByName(deeper).groupBy("item").agg(F.sum("p").alias("spelled"))
+    shorter = codes.withColumn("before", before).groupBy("before").applyInPandas(ending, "code long, p double")
+    told = scratch.store(found.join(shorter, "code"))
+    shared = told.where("context IS NOT NULL")
+    contexts = _escapes(shared, ["context"], "p")
+    edges = contexts.toPandas().sort_values("context")  # as many as the first and last words of all blocks have bytes
+    heads = (shared.where(F.shiftright("code", 56) <= 3).join(contexts, "context", "left")  # one or two bytes after the space
+             .select("code", _predicted("n", F.col("p")).alias("p")))
+
+    def whole(rows: pd.DataFrame, endings: pd.DataFrame) -> pd.DataFrame:
+        own, parent, codes, ends = nodes(rows["word"].tolist())
+        n = np.repeat(rows["n"].to_numpy(), np.diff(ends, prepend=-1))
+        own, first, place = np.unique(own, return_index=True, return_inverse=True)
+        n, parent, item = np.bincount(place, n), parent[first], own[place[ends]]
+        at, shared = _lookup(edges["context"].to_numpy(), own)  # beginnings that other blocks have, too
+        n[shared] = edges["total"].to_numpy()[at[shared]]
+        endings = endings.sort_values("code")
+        p = endings["p"].to_numpy()[np.searchsorted(endings["code"].to_numpy(), codes[first].view(np.int64))]
+        known, context = np.unique(parent, return_inverse=True)
+        learned = n > 0
+        count, kinds, seen = (np.bincount(context[learned], w, len(known)) for w in (n[learned], None, 10 ** p[learned]))
+        at, shared = _lookup(edges["context"].to_numpy(), known)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            escape = kinds / (2 * count)
+            others = np.log10(escape / np.maximum(1 - seen, 1e-12))
+            for values, column in ((count, "total"), (escape, "escape"), (others, "others")):
+                values[shared] = edges[column].to_numpy()[at[shared]]
+            p = np.where(learned, np.log10((1 - escape[context]) * n / count[context]), p + np.where(count > 0, others, 0.0)[context])
+        return pd.DataFrame({"item": item, "word": rows["word"], "n": rows["n"],
+                             "score": np.add.reduceat(p[place], np.append(0, ends[:-1] + 1))})
+
+    spelled = (blocks.groupBy("block").cogroup(told.where("context IS NULL").select("block", "code", "p").groupBy("block"))
+               .applyInPandas(whole, "item long, word binary, n long, score double"))
     return spelled, heads
 
 
@@ -318,13 +343,7 @@ def score(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "t
     mass = train_tokens + 0.5 * (known + 1)
     spelled, heads = spell(counted, scratch)
 
-    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own, _, _, ends = nodes(batch["word"].tolist())
-            yield batch.assign(item=own[ends])
-
-    table = scratch.store(counted.mapInPandas(named, "word binary, n long, item long").join(spelled, "item").select(
-        "item", "word", "n", F.log10((F.col("n") + 0.5) / mass).alias("base"), F.col("spelled").alias("score")))
+    table = scratch.store(spelled.withColumn("base", F.log10((F.col("n") + 0.5) / mass)))
     joined = scratch.store(join_words(between, heads))
     floor = FREQUENT * train_tokens
     frequent = table.where(F.col("n") > floor).select("word", "base", "score").toPandas()

@@ -271,8 +271,10 @@ def test_scores_match_a_byte_by_byte_model(spark, monkeypatch):
     new = ["", "abc abd", "zebra a a", "é" * 9, "abca" * 6, " ".join(vocabulary_), texts[0] + " Ab"]
     model = SlowModel(texts)
     docs = frame(spark, texts + new)
-    for frequent in (lm_scoring.FREQUENT, 0.05):  # with the larger one, most words and joints are joined
+    # With a larger share most words and joints are joined, and small blocks end within common beginnings.
+    for frequent, block in ((lm_scoring.FREQUENT, lm_scoring.BLOCK_WORDS), (0.05, 7)):
         monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+        monkeypatch.setattr(lm_scoring, "BLOCK_WORDS", block)
         got = {r.doc_id: r.score for r in lm_scoring.score(docs, F.col("doc_id") < 25).collect()}
         for i, text in enumerate(texts + new):
             tokens = [*words(text), b""]
