@@ -27,8 +27,11 @@ from relayspark.session import Scratch
 WINDOW = 512
 BLOCK = 2048
 BITS = 63
-#: Chance that a pair at the threshold is compared in some pass.
-MEET = 0.99
+#: Windows that a sorted range holds. Neighbours on both sides of its borders do not meet in that pass.
+RANGE_WINDOWS = 128
+#: Chance that a pair at the threshold is compared in some pass, if vectors lie evenly.
+#: Where they lie close together, more of them share their bits, and the chance is less.
+MEET = 0.999
 
 
 def passes_for(rows: int, cosine: float) -> int:
@@ -37,7 +40,7 @@ def passes_for(rows: int, cosine: float) -> int:
     It does so in one pass if it agrees in the bits that cut the rows down to a window.
     """
     agree = 1 - math.acos(cosine) / math.pi
-    once = agree ** max(1.0, math.log2(max(2, rows) / WINDOW) + 1)
+    once = agree ** max(1.0, math.log2(max(2, rows) / WINDOW) + 1) * (1 - 1 / RANGE_WINDOWS)
     return max(2, math.ceil(math.log(1 - MEET) / math.log(1 - once)))
 
 
@@ -58,8 +61,12 @@ def _smallest_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
             return label
 
 
-def window_links(vectors: DataFrame, cosine: float, passes: int, seed: int = 7) -> DataFrame:
-    """``src, dst`` links between the distinct ``vectors(id, v)`` that some window verified."""
+def window_links(vectors: DataFrame, cosine: float, passes: int, rows: int, seed: int = 7) -> DataFrame:
+    """``src, dst`` links between the distinct ``vectors(id, v)`` that some window verified.
+
+    The number of sorted ranges follows from the number of ``rows``, so the
+    session's settings do not change what is found.
+    """
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -85,7 +92,7 @@ def window_links(vectors: DataFrame, cosine: float, passes: int, seed: int = 7)
                     yield pd.DataFrame({"src": ids[moved], "dst": low[moved]})
 
     kind = vectors.schema["v"].dataType.simpleString()
-    parts = max(passes, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = -(-rows * passes // (RANGE_WINDOWS * WINDOW))
     return (vectors.mapInPandas(project, f"pass int, key long, id long, v {kind}")
             .repartitionByRange(parts, "pass", "key", "id").sortWithinPartitions("pass", "key", "id")
             .mapInPandas(compare, "src long, dst long").distinct())
@@ -140,7 +147,7 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "e
         .withColumn("id", F.xxhash64("key")))
     links = None
     for n, rows in distinct.groupBy("key.n").count().collect():
-        found = window_links(distinct.where(F.col("key.n") == n).select("id", "v"), cosine, passes_for(rows, cosine))
+        found = window_links(distinct.where(F.col("key.n") == n).select("id", "v"), cosine, passes_for(rows, cosine), rows)
         links = found if links is None else links.unionByName(found)
     if links is None:
         return vectors.select(F.col(vec_id).alias("vec_id"), F.lit(0).cast("long").alias("n_links"),

@@ -82,7 +82,8 @@ def sample(docs: DataFrame, labels: DataFrame, examples: int, doc_id: str, text:
     texts = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     wanted = round(slots * min(1.0, examples / max(1, known.count())))
     key = F.xxhash64("text")
-    chosen = (texts.where(F.pmod(key, F.lit(slots)) < wanted).select("id", key.alias("key")).join(known, "id")
+    texts = texts.where(F.pmod(key, F.lit(slots)) < wanted)
+    chosen = (texts.select("id", key.alias("key")).join(known, "id")
               .groupBy("key").agg(F.min("id").alias("id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")))
     return texts.join(chosen.select("id", "toxic"), "id").dropDuplicates(["id"]).select("text", "toxic")
 

@@ -32,6 +32,27 @@ def test_main_text(spark):
     assert len(got[23]) == 5 * 50_000 - 1
 
 
+def test_wrapper_decides_where_tags_mislead(spark, monkeypatch):
+    """Made-up sites: a teaser in the only article, template lines in paragraphs, a long notice, two layouts on one host."""
+    story = [f"<p>Story {n} tells of {' '.join(str((n + 1) * k) for k in range(30, 90))}.</p>" for n in range(8)]
+    plain = [s[3:-4] for s in story]
+    notice = "All rights are reserved by the owner of this site. " * 12
+    pages = []
+    for n in range(8):
+        pages.append((n, "http://teaser.org/", f"<div><article>Read also: more {n}</article><div>{story[n]}<p>Call our hotline</p></div></div>"))
+        pages.append((n + 10, "http://notice.org/", f"<div>{notice}</div><div><article>{story[n]}</article><div>Seen {n} times</div></div>"))
+        pages.append((n + 20, "http://two.org/", f"<div class='a'>{notice}</div><article>{story[n]}</article>" if n % 2 else
+                      f"<section>{notice}<table><tr><td>{story[n]}</table></section>"))
+    rows = spark.createDataFrame([(*p, "kept", "kept") for p in pages], "page_id long, url string, html string, _host string, samples string")
+    want = {i: plain[i % 10] for i, _, _ in pages}
+    out = html_extraction.extract(rows).collect()
+    assert {r.page_id: r.main_text for r in out if r.page_id < 20} == {i: t for i, t in want.items() if i < 20}
+    assert all(plain[r.page_id % 10] in r.main_text for r in out) and {(r["_host"], r.samples) for r in out} == {("kept", "kept")}
+    matcher = html_extraction.Matcher()
+    alone = [html_extraction.main_text(matcher, html, []) for i, _, html in pages if 10 <= i < 20]
+    assert all(notice.strip() in text for text in alone)
+
+
 def test_rules_and_links(spark):
     link = "<a href='http://{}/'>x</a>".format
     rows = [(1, "http://GOOD.com/a?b", link("friend.org")), (2, "https://friend.org", ""), (3, "x://bad.net/es/1", ""),
@@ -100,3 +121,35 @@ def test_conversation_digests(spark, parts):
     assert got[1].turns_sha256 == sha256(b"user\nhello\nassistant\nhi </s>\n").hexdigest()
     assert got[1].loss_sha256 == sha256(b"hi </s>").hexdigest()
     assert chat.digest_conversations(chat.format_turns(df.where("false"))).count() == 0
+
+
+@pytest.mark.parametrize("partitions", [8, 1000])
+def test_dense_vectors_are_joined_with_any_number_of_partitions(spark, partitions):
+    rng = np.random.default_rng(1)
+    base = rng.standard_normal((9_000, 32))
+    base[::3] = 0.45 * base[::3] + rng.standard_normal(32)  # a third of them lie in one region
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.standard_normal((1_000, 32))
+    first = base[:1_000]
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    near = 0.91 * first + np.sqrt(1 - 0.91**2) * aside
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([base, near]))], "id long, v array<double>")
+    links = (np.concatenate([base, near]) @ near.T >= 0.9)[:1_000].diagonal()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        found = embedding_dedup.window_links(rows, 0.9, embedding_dedup.passes_for(10_000, 0.9), 10_000).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    label = list(range(10_000))
+
+    def root(x):
+        while label[x] != x:
+            x = label[x]
+        return x
+
+    for a, b in found:
+        label[root(a)] = root(b)
+    joined = np.array([root(i) == root(9_000 + i) for i in range(1_000)])
+    assert links.all() and joined.mean() >= 0.99 and joined[::3].mean() >= 0.99
