@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relayspark.llm.text import spare_name
+
 START, END = "<|im_start|>", "<|im_end|>"
 #: Strings that chat models read as control tokens; none may stand bare inside a text.
 CONTROL = (START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
@@ -74,8 +76,9 @@ def format_turns(turns: DataFrame, role: str = "role", text: str = "text", learn
             rows.append((rendered, begin, end if name == learn_from else begin))
         return pd.DataFrame(rows, columns=["formatted", "loss_start", "loss_end"])
 
-    return turns.withColumn("_turn", of(role, text)).select(
-        *[c for c in turns.columns if c not in ("formatted", "loss_start", "loss_end")], "_turn.*")
+    rendered_turn = spare_name(turns, "rendered")
+    return turns.withColumn(rendered_turn, of(role, text)).select(
+        *[c for c in turns.columns if c not in ("formatted", "loss_start", "loss_end")], f"{rendered_turn}.*")
 
 
 def digest_conversations(formatted: DataFrame, conv_id: str = "conv_id", turn: str = "turn") -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relayspark.llm.text import row_key
+from relayspark.llm.text import row_key, spare_name
 from relayspark.session import Scratch
 
 RADIUS = 15
@@ -126,8 +126,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, doc_id: str = "do
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; columns and other rows are unchanged."""
+    key = spare_name(docs, "found")
     found = Scratch(docs.sparkSession, "decontamination").store(
-        find_benchmark_passages(docs, items, doc_id, text, **options).select(F.col("doc_key").alias("_found")).distinct())
-    keep = docs.withColumn("_key", row_key(doc_id, text)).join(
-        _sized(found, found.count()), F.col("_key") == F.col("_found"), "left_anti")
-    return keep.select(*docs.columns)
+        find_benchmark_passages(docs, items, doc_id, text, **options).select(F.col("doc_key").alias(key)).distinct())
+    return docs.join(_sized(found, found.count()), row_key(doc_id, text) == F.col(key), "left_anti")

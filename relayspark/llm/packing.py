@@ -23,6 +23,8 @@ from relayspark.session import Scratch
 
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Control strings of the vocabulary that have an id of their own.
+SPECIAL = {"<|endoftext|>": 50256}
 CACHED_WORDS = 300_000
 
 
@@ -30,18 +32,22 @@ class Encoder:
     """Byte-level BPE ids as little-endian 32-bit bytes, with a bounded cache of words.
 
     The split pattern always breaks before a space that follows a non-space, so
-    such pieces can be encoded apart from each other.
+    such pieces can be encoded apart from each other. A control string in a text
+    becomes the id that ``special`` gives it.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, special: dict[str, int]):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        self._coding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=special)
+        self._encode, self._special = self._coding.encode_ordinary, tuple(special)
         self._cache: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._encode(text), dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
+        if any(s in text for s in self._special):
+            return np.array(self._coding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
         first, *pieces = text.split(" ")
         if not pieces or not first or first[-1].isspace():
             return self._ids(text)
@@ -58,7 +64,7 @@ class Encoder:
 
 
 def pack(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text", window: int = 1024,
-         end_id: int = 0) -> DataFrame:
+         end_id: int = 0, special: dict[str, int] = SPECIAL) -> DataFrame:
     """``doc_id, start, length, ids, doc_tokens, sequence_id, offset``: one row per piece of a document.
 
     Each document's ids are followed by ``end_id``. Sequence ``s`` consists of
@@ -73,7 +79,7 @@ def pack(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, before = Encoder(ranks), TaskContext.get().partitionId(), 0
+        encode, part, before = Encoder(ranks, special), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at:at + 500]

@@ -9,6 +9,7 @@ keeps only those that are nearly always right.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -133,22 +134,27 @@ class SpanModel:
     thresholds: tuple[float, ...]
 
 
-def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, precision: float = 0.99) -> SpanModel:
+def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, sample_spans: int = 200,
+          precision: float = 0.99) -> SpanModel:
     """Fit the trees on the proposals of about ``sample_docs`` documents, chosen by a hash of their text.
 
-    A text counts once, however often it is repeated.
+    A text counts once, however often it is repeated, and gives at most
+    ``sample_spans`` proposals, drawn at random, so that the driver gets no more
+    than the product of both. The model then judges every proposal of all texts.
 
     A proposal is a positive example if it is exactly a checked span. One that
     would be, had it no neighbours, is no example if checked spans are grouped
     like it; otherwise it passes by chance, as some runs in any list of numbers
     do, and is a negative one. A fifth of the examples only sets the thresholds.
-    Without positive examples nothing is ever added to the checked spans.
+    Without positive examples to fit, nothing is ever added to the checked spans.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for value in batch["text"]:
                 if spans := proposals(value):
+                    if len(spans) > sample_spans:
+                        spans = random.Random(len(value)).sample(spans, sample_spans)
                     known = set(checked_spans(value))
                     yield pd.DataFrame({"x": list(features(value, spans)), "y": [s in known for s in spans],
                                         "hidden": [s not in known and _hidden(value, s) for s in spans]})
@@ -158,13 +164,16 @@ def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, precis
     column = F.col(text).alias("text")
     rows = (docs.select(column).dropna().where(F.pmod(F.xxhash64("text"), F.lit(slots)) < wanted).distinct()
             .mapInPandas(examples, "x array<double>, y boolean, hidden boolean").toPandas())
+    nothing = SpanModel([], (2.0,) * len(KINDS))
     if not rows["y"].any():
-        return SpanModel([], (2.0,) * len(KINDS))
+        return nothing
     grouped = rows["x"].map(lambda x: (x[0], *x[2:6]))
     rows = rows[~(rows["hidden"] & grouped.isin(set(grouped[rows["y"]])))]
     rows = rows.iloc[np.lexsort(np.array(rows["x"].tolist()).T)]
     x, y = np.array(rows["x"].tolist()), rows["y"].to_numpy(dtype=float)
     held = np.arange(len(y)) % 5 == 0
+    if not y[~held].any():
+        return nothing
     trees = boosting.fit(x[~held], y[~held])
     p = boosting.probability(trees, x)
     return SpanModel(trees, tuple(boosting.threshold(p[own], y[own], precision)
@@ -176,14 +185,16 @@ def find(model: SpanModel, text: str) -> tuple[list[Span], list[Span]]:
     known = checked_spans(text)
     if not model.trees or not (spans := proposals(text)):
         return known, known
-    taken = [(start, end) for _, start, end in known]
+    taken = bytearray(len(text))  # one for each character within a span, so that a check takes the same time in any text
+    for _, start, end in known:
+        taken[start:end] = b"\1" * (end - start)
     p = boosting.probability(model.trees, features(text, spans))
     added = []
     for k in np.argsort(-p, kind="stable"):
         kind, start, end = spans[k]
-        if p[k] >= model.thresholds[kind] and all(end <= a or b <= start for a, b in taken):
+        if p[k] >= model.thresholds[kind] and 1 not in taken[start:end]:
             added.append(spans[k])
-            taken.append((start, end))
+            taken[start:end] = b"\1" * (end - start)
     return known, sorted(known + added)
 
 

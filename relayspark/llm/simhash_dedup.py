@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relayspark.llm.text import row_key, words
+from relayspark.llm.text import row_key, spare_name, words
 from relayspark.operators.graph import connected_components
 from relayspark.session import Scratch
 
@@ -150,13 +150,11 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Rows with equal ids are told apart by their text, and equal rows count once.
     """
-    scratch = Scratch(docs.sparkSession, "simhash")
+    scratch, key = Scratch(docs.sparkSession, "simhash"), spare_name(docs, "key")
     signatures = scratch.store(docs.select(
         F.struct(F.col(doc_id).isNull().alias("null"), F.col(doc_id).alias("id"), row_key(doc_id, text).alias("key"))
         .alias("row"), simhash(F.col(text), shingle).alias("fp")))
     groups = scratch.store(fingerprint_groups(signatures, max_bits))
     kept = scratch.store(signatures.groupBy("fp").agg(F.min("row").alias("row")).join(groups, "fp")
-                         .groupBy("group").agg(F.min("row").alias("row")).select(F.col("row.key").alias("_kept")))
-    columns = docs.columns
-    picked = docs.withColumn("_key", row_key(doc_id, text)).join(kept, F.col("_key") == F.col("_kept"), "left_semi")
-    return picked.dropDuplicates(["_key"]).select(*columns)
+                         .groupBy("group").agg(F.min("row").alias("row")).select(F.col("row.key").alias(key)))
+    return docs.withColumn(key, row_key(doc_id, text)).join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

@@ -31,6 +31,14 @@ def row_key(*columns: str) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *marked).alias("a"), F.xxhash64(F.lit(2), *marked).alias("b"))
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores in front as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def words(text: str | None) -> list[bytes]:
     """UTF-8 words split at ASCII white space, with A-Z in lower case and nothing else changed."""
     return text.encode().lower().split() if text else []

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relayspark.llm.text import spare_name
 from relayspark.session import Scratch
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -47,28 +48,30 @@ def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 20, follow: float =
            tolerance: float = 1e-6) -> DataFrame:
     """``kind, host, rank``: personalised PageRank for each ``kind`` of ``edges(kind, src, dst)`` and ``seeds(kind, host)``.
 
-    Stops after ``rounds`` or once no rank moves by more than ``tolerance`` of
-    itself: ranks sum to one, so among many hosts each is tiny, and a host just
-    reached counts as moved however low its rank. A host without links passes
-    nothing on.
+    Goes on for as long as new hosts are reached, however far from a seed. Then
+    it stops after ``rounds`` in all, or once no rank moves by more than
+    ``tolerance`` of itself: ranks sum to one, so among many hosts each is tiny.
+    A host without links passes nothing on.
     """
     scratch = Scratch(edges.sparkSession, "pagerank")
     out = edges.groupBy("kind", "src").agg(F.count(F.lit(1)).alias("n"))
     weighted = scratch.store(edges.join(out, ["kind", "src"]).select("kind", "src", "dst", (follow / F.col("n")).alias("w")))
     total = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
     start = scratch.store(seeds.join(total, "kind").select("kind", "host", (1 / F.col("n")).alias("seed")))
-    ranks = start.select("kind", "host", F.col("seed").alias("rank"), F.lit(1.0).alias("moved"))
-    for _ in range(rounds if weighted.limit(1).count() else 0):
+    ranks = start.select("kind", "host", F.col("seed").alias("rank"))
+    going, done = weighted.limit(1).count() > 0, 0
+    while going:
         passed = (weighted.join(ranks.withColumnRenamed("host", "src"), ["kind", "src"])
                   .select("kind", F.col("dst").alias("host"), (F.col("rank") * F.col("w")).alias("part")))
         given = start.select("kind", "host", ((1 - follow) * F.col("seed")).alias("part"))
         summed = passed.unionByName(given).groupBy("kind", "host").agg(F.sum("part").alias("rank"))
         before = ranks.select("kind", "host", F.col("rank").alias("before"))
         ranks = scratch.store(summed.join(before, ["kind", "host"], "left").select(
-            "kind", "host", "rank",
-            (F.abs(F.col("rank") - F.coalesce("before", F.lit(0.0))) / F.col("rank")).alias("moved")))
-        if ranks.agg(F.max("moved")).first()[0] <= tolerance:
-            break
+            "kind", "host", "rank", F.col("before").isNull().alias("new"),
+            (F.abs(F.col("rank") - F.col("before")) > tolerance * F.col("rank")).alias("moved")))
+        new, moved = ranks.agg(F.bool_or("new"), F.bool_or("moved")).first()
+        done += 1
+        going = new or moved and done < rounds
     return ranks.select("kind", "host", "rank")
 
 
@@ -83,6 +86,7 @@ def judge(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "ht
     one whose host nothing is known about, is allowed.
     """
     scratch = Scratch(pages.sparkSession, "hosts")
+    ruled, of_host = spare_name(pages, "ruled"), spare_name(pages, "of_host")
     ranked = sorted(rules, key=lambda r: -len(r.host + r.path))
 
     def first_of(value: str) -> Column:
@@ -91,10 +95,10 @@ def judge(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "ht
             for r in ranked))
 
     judged = (pages.withColumns({"host": host(F.col(url)), "path": path(F.col(url))})
-              .withColumns({"rule": first_of("rule"), "ruled": first_of("verdict")}))
+              .withColumns({"rule": first_of("rule"), ruled: first_of("verdict")}))
     hosts = scratch.store(judged.where("host <> ''").groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("ruled") == "allow").alias("allow"),
-        F.count_if(F.col("ruled") == "block").alias("block")))
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(ruled) == "allow").alias("allow"),
+        F.count_if(F.col(ruled) == "block").alias("block")))
     links = (judged.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all(html, F.lit(LINK), 1)).alias("to"))
              .select("src", host(F.col("to")).alias("dst")))
     up = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.(.+)$", 1).alias("dst")).join(
@@ -108,9 +112,9 @@ def judge(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "ht
     verdicts = scratch.store(
         spread(edges, seeds).groupBy("host").agg(
             F.sum(F.when(F.col("kind") == "block", F.col("rank")).otherwise(-F.col("rank"))).alias("distrust"))
-        .select("host", F.when(F.col("distrust") > 0, "block").otherwise("allow").alias("of_host")))
+        .select("host", F.when(F.col("distrust") > 0, "block").otherwise("allow").alias(of_host)))
     side = F.broadcast(verdicts) if verdicts.count() <= BROADCAST_HOSTS else verdicts
     return (judged.join(side, "host", "left")
-            .withColumn("verdict", F.coalesce("ruled", "of_host", F.lit("allow")))
+            .withColumn("verdict", F.coalesce(ruled, of_host, F.lit("allow")))
             .select(*[c for c in pages.columns if c not in ("host", "path", "rule", "verdict")],
                     "host", "path", "rule", "verdict"))

@@ -113,6 +113,36 @@ def test_benchmark_passages_exact_changed_and_clean(spark, prose):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 3, 4, 5, 6]
 
 
+def slow_similarity(text, item, size=5):
+    """The best weighted-shingle similarity of the item to any window of its length."""
+    def shingles(tokens):
+        return Counter(tuple(tokens[i:i + size]) for i in range(len(tokens) - size + 1))
+
+    tokens, wanted = text.split(), item.split()
+    own = shingles(wanted)
+    windows = [shingles(tokens[i:i + len(wanted)]) for i in range(max(1, len(tokens) - len(wanted) + 1))]
+    return max((w & own).total() / (w | own).total() for w in windows)
+
+
+def test_benchmark_passages_match_brute_force(spark, prose):
+    rnd = random.Random(8)
+    items = [prose(n) for n in (12, 25, 40, 60, 90)]
+    items += [" ".join([*items[3].split()[:55], *prose(5).split()]), "one two " * 12]
+    texts = []
+    for _ in range(120):  # made up: items with some words replaced, dropped or repeated
+        tokens = rnd.choice(items).split()
+        for _ in range(rnd.randint(0, 4)):
+            at = rnd.randrange(len(tokens))
+            tokens[at:at + 1] = rnd.choice([["changed"], [], tokens[at:at + 1] * 2])
+        texts.append(f"{prose(rnd.randint(1, 40))} {' '.join(tokens)} {prose(rnd.randint(1, 40))}")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_benchmark_passages(frame(spark, texts), table).collect()}
+    best = {(d, i): slow_similarity(text, item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    # A changed length moves the window, which is placed by a shared shingle: the best place may lie between two of them.
+    assert all(0.8 <= s <= best[pair] + 1e-9 for pair, s in found.items())
+    assert {pair for pair, s in best.items() if s >= 0.8} == set(found)
+
+
 def test_stride_hits_every_similar_window():
     for shortest in (1, 2, 5, 9, 10, 30):
         step = decontamination.stride_for(shortest, 0.8)
@@ -185,6 +215,26 @@ def test_numbers_side_by_side_are_found_and_lists_of_numbers_spared(spark, prose
     assert [r.clean for r in out] == ["a [card] [card] b", f"a {bad} [card] b", f"a [card]-{bad} b", texts[3]]
 
 
+def test_added_spans_match_a_pairwise_check(spark, prose):
+    # All numbers are made up.
+    rnd = random.Random(7)
+
+    def number():
+        return rnd.choice(["", "+", "("]) + rnd.choice(" .-").join("".join(rnd.choices("0123456789", k=rnd.randint(2, 6))) for _ in range(4))
+
+    model = personal_data.train(frame(spark, [f"{prose(4)} {number()} {prose(4)} a.b@c.de" for _ in range(600)]), precision=0.5)
+    for _ in range(300):
+        text = " ".join(rnd.choice([number(), "x@y.zz", "word"]) for _ in range(12))
+        known, spans = personal_data.find(model, text)
+        wanted, proposed = list(known), personal_data.proposals(text)
+        p = personal_data.boosting.probability(model.trees, personal_data.features(text, proposed))
+        for k in np.argsort(-p, kind="stable"):
+            kind, start, end = proposed[k]
+            if p[k] >= model.thresholds[kind] and all(end <= a or b <= start for _, a, b in wanted):
+                wanted.append(proposed[k])
+        assert known == slow_spans(text) and spans == sorted(wanted)
+
+
 def test_repeated_texts_count_once_in_training(spark, prose):
     # All numbers are made up.
     rnd = random.Random(6)
@@ -193,12 +243,11 @@ def test_repeated_texts_count_once_in_training(spark, prose):
 
 
 def test_packing_round_trip(spark, prose):
-    texts = [None, "", " ", "a  b", "a \n b ", "<|endoftext|> x", "日本 語", "x" * 3000, " " * 3000, prose(9000), "🙂 é"] + [prose(40)] * 30
+    texts = [None, "", " ", "a  b", "a \n b ", "<|endoftext|> x", "a  <|endoftext|>\n b<|endoftext|>", "日本 語", "x" * 3000, " " * 3000, prose(9000), "🙂 é"] + [prose(40)] * 30
     docs = frame(spark, texts, [None, *range(1, len(texts) - 1), 1]).repartition(3)
     pieces = packing.pack(docs, vocabulary("byte_bpe_50k.tiktoken")).toPandas().sort_values(["sequence_id", "offset"])
     stream = b"".join(pieces["ids"])
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     expected = Counter(np.array([*encoder.encode(t or "", add_special_tokens=False).ids, 0], dtype="<u4").tobytes() for t in texts)
     got, at = Counter(), 0
     for n in pieces.loc[pieces["start"] == 0, "doc_tokens"]:

@@ -79,6 +79,29 @@ def test_trust_reaches_hosts_of_tiny_rank(spark):
     assert len(ranks) == 4005 and 0 < ranks["f"] < ranks["e"] < 1e-6
 
 
+def test_ranks_match_power_iteration_and_reach_the_end_of_a_chain(spark):
+    rnd, n = random.Random(3), 70
+    edges = {(rnd.randrange(30), rnd.randrange(30)) for _ in range(90)} | {(k, k + 1) for k in range(29, n - 1)}
+    edges = sorted((a, b) for a, b in edges if a != b)
+    follow = np.zeros((n, n))
+    for a, b in edges:
+        follow[b, a] = 0.85 / sum(x == a for x, _ in edges)
+    start = np.zeros(n)
+    start[[0, 5]] = 0.5
+    rank = np.linalg.solve(np.eye(n) - follow, 0.15 * start)
+    got = {int(r.host): r.rank for r in url_filter.spread(
+        spark.createDataFrame([("allow", str(a), str(b)) for a, b in edges], "kind string, src string, dst string"),
+        spark.createDataFrame([("allow", "0"), ("allow", "5")], "kind string, host string")).collect()}
+    assert set(got) == set(np.flatnonzero(rank)) and n - 1 in got
+    assert all(abs(got[h] - rank[h]) <= 1e-3 * rank[h] for h in range(30) if h in got)
+
+
+def test_tags_that_never_end_are_read_in_one_go():
+    for piece in ('<a href="', '<a "', "<a b='", '<p a="b" '):
+        text = "<p>before</p>" + piece * 100_000
+        assert html_extraction.parse(text).parts[0].parts == ["before"]
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 40)  # several blocks per component
     rnd = np.random.default_rng(5)
