@@ -8,7 +8,7 @@ it is read, without any Python in the hot path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -24,7 +24,11 @@ def parse(text) -> Column:
     ``try_parse_json`` stops after the first value. Inside an array, anything
     that follows is either invalid or a second element. Only a text that closes
     the array itself gets past that, and it is invalid as a field of an object.
+
+    JSON allows an object to repeat a name, and the last value counts. Spark
+    accepts that only with a setting, which this turns on for the session.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = _col(text)
     listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
     whole = ~F.contains(t, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()

@@ -9,6 +9,8 @@ state stops changing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,16 +72,19 @@ def _resolve(state: DataFrame, resolved: DataFrame) -> tuple[DataFrame, DataFram
     ``resolved(id, root_id, depth)``. Returns the grown ``resolved`` and the
     nodes that can never resolve (their chains end in a cycle). Every round
     resolves at least one node of any finite chain, and pointers double in
-    length, so finite chains of depth d finish in O(log d) rounds.
+    length, so finite chains of depth d finish in O(log d) rounds. A pointer to a
+    resolved node is followed in the very next round, so a round only reads and
+    writes the nodes that the one before has resolved.
     """
+    found = [resolved]
     while True:
-        hit = state.join(resolved.select(F.col("id").alias("ptr"), F.col("root_id").alias("_r"),
+        hit = state.join(found[-1].select(F.col("id").alias("ptr"), F.col("root_id").alias("_r"),
                                          F.col("depth").alias("_d")), "ptr")
         newly = hit.select("id", F.col("_r").alias("root_id"), (F.col("dist") + F.col("_d")).alias("depth"))
         newly = cut_lineage(newly)
         if newly.limit(1).count() == 0:
-            return resolved, state
-        resolved = cut_lineage(resolved.unionByName(newly))
+            return reduce(DataFrame.unionByName, found), state
+        found.append(newly)
         rest = state.join(newly.select("id"), "id", "left_anti")
         jumped = rest.join(
             rest.select(F.col("id").alias("pid"), F.col("ptr").alias("pptr"), F.col("dist").alias("pdist")),

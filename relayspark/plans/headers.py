@@ -43,7 +43,7 @@ SELECT topic, kind, count(*) AS n_messages, min(id) AS first_id FROM k WHERE kin
 def stamp_source(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Set header ``source`` to the producer on messages of opted-in topics from
     their opt-in time on; every other row and column is unchanged. Idempotent."""
-    r = F.broadcast(registry.select(F.col("topic").alias("_t"), "producer", "headers_opt_in", "opted_in_at"))
+    r = registry.select(F.col("topic").alias("_t"), "producer", "headers_opt_in", "opted_in_at")
     j = rows.join(r, rows["topic"] == r["_t"], "left")
     qualifies = F.coalesce(F.col("headers_opt_in") & (F.col("opted_in_at") <= F.col("created_at")), F.lit(False))
     stamped = merge_headers(F.col("headers"), {"source": F.col("producer")})

@@ -143,7 +143,7 @@ def purge_expired(rows: DataFrame, delivery_log: DataFrame, registry: DataFrame,
     """
     t = utc_literal(now)
     r = registry.select(F.col("topic").alias("_topic"), "retention_hours")
-    with_ret = rows.join(F.broadcast(r), rows["topic"] == r["_topic"], "left")
+    with_ret = rows.join(r, rows["topic"] == r["_topic"], "left")
     expired = (F.col("retention_hours").isNotNull()
                & (F.unix_micros("created_at")
                   < F.unix_micros(t) - F.col("retention_hours").cast("long") * F.lit(MICROS_PER_HOUR)))

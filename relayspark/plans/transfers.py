@@ -100,14 +100,14 @@ def transfers_as_messages(rows: DataFrame, registry: DataFrame, topic: str = TRA
     The payload holds every transfer column (NULLs as JSON null, timestamps as
     ISO-8601 UTC with microseconds). Where the topic has opted in and the row
     was created at or after the opt-in time, header ``source`` names the
-    producer. Works on batch frames and streams; the registry is a small
-    static table joined by broadcast.
+    producer. Works on batch frames and streams; the registry is a
+    static table.
     """
     msgs = to_outbox(rows, id=F.col("transfer_id"), topic=F.lit(topic),
                      key=F.concat(F.lit("acct-"), F.col("account_id").cast("string")),
                      payload=TRANSFER_PAYLOAD_FIELDS, created_at=F.col("created_at"))
-    reg = F.broadcast(registry.where(F.col("topic") == topic).select(
-        F.col("topic").alias("_t"), "producer", "headers_opt_in", "opted_in_at"))
+    reg = registry.where(F.col("topic") == topic).select(
+        F.col("topic").alias("_t"), "producer", "headers_opt_in", "opted_in_at")
     j = msgs.join(reg, msgs["topic"] == reg["_t"], "left")
     opted = F.coalesce(F.col("headers_opt_in") & (F.col("created_at") >= F.col("opted_in_at")), F.lit(False))
     return with_headers(j, {"source": F.col("producer")}, when=opted).select(*MESSAGE.fieldNames())

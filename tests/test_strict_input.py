@@ -37,6 +37,12 @@ def test_json_values_with_brackets_are_kept(spark):
     assert [r.k for r in rows] == ["object", "array", "array", "string", "number", "null", None, None, None]
 
 
+def test_objects_may_repeat_a_name(spark):
+    line = GOOD[:-1] + ',"seq":77}'
+    changes, rejects = decode_changes(spark.createDataFrame([(line, NOON)], "value string, captured_at timestamp"))
+    assert [r.seq for r in changes.collect()] == [77] and rejects.count() == 0
+
+
 def test_line_breaks_are_not_part_of_a_number(spark):
     df = spark.createDataFrame([("acct-5",), ("acct-5\n",), ("7",), ("7\n",)], "k string")
     rows = df.select(entity_account_id("k").alias("a"), integer_text(F.col("k")).alias("n")).collect()
