@@ -9,10 +9,11 @@ import pytest
 
 from relayspark.operators.bitemporal import ALWAYS, validity_spans
 from relayspark.operators.intervals import match_intervals
+from relayspark.plans import graphs
 from relayspark.plans.lifecycle import lifecycle_violations
 from relayspark.plans.payments import payment_loops
 from relayspark.plans.summaries import audit_sample, best_runs, distinct_keys, latency_shifts, store_key_summaries
-from relayspark.schemas import INSTANT_PAYMENT, MESSAGE, TOPIC
+from relayspark.schemas import INSTANT_PAYMENT, LEGACY_MESSAGE, MESSAGE, TOPIC
 
 START = dt.datetime(2025, 3, 1)
 HOUR = dt.timedelta(hours=1)
@@ -140,3 +141,21 @@ def test_shift_is_told_from_a_disturbance(spark):
     got = latency_shifts(spark.createDataFrame(rows, "topic string, hour timestamp, value double")).collect()
     assert [tuple(r) for r in got] == [("moves", START + 60 * HOUR, 41.0, 71.0)]
     assert latency_shifts(spark.createDataFrame([], "topic string, hour timestamp, value double")).count() == 0
+
+
+def test_causation_steps_over_all_messages_are_cut_by_their_number(spark, tmp_path, monkeypatch):
+    # 1 causes 2 to 40, and 40 causes 41; 50 and 51 cause each other; 60 names itself, 61 an unknown message; the rest name none.
+    cause = {i: 1 for i in range(2, 41)} | {41: 40, 50: 51, 51: 50, 60: 60, 61: 999}
+    rows = [(i, f"t{i}", None, "{}", START, {"causation_id": str(cause[i])} if i in cause else None) for i in range(1, 101)]
+    spark.createDataFrame(rows + rows[:50], MESSAGE).write.parquet(str(tmp_path / "outbox_messages.parquet"))
+    spark.createDataFrame([(i, "old", None, "{}", START) for i in range(101, 151)], LEGACY_MESSAGE).write.parquet(
+        str(tmp_path / "legacy_messages.parquet"))
+    monkeypatch.setattr(graphs, "ROWS_PER_TASK", 10)
+    ids, links, n_tasks = graphs.causation_links(spark, str(tmp_path))
+    assert n_tasks == 20 and sorted(r.id for r in ids.collect()) == list(range(1, 151))
+    assert {r.id: r.parent for r in links.collect()} == {1: None} | {i: p for i, p in cause.items() if i < 60}
+    roots = {i: (1, 1) for i in range(2, 41)} | {41: (1, 2), 50: (50, 0), 51: (50, 0)}
+    assert {r.id: (r.root_id, r.depth) for r in graphs.causation_chain_roots(spark, str(tmp_path)).collect()} == {
+        i: roots.get(i, (i, 0)) for i in range(1, 151)}
+    assert [tuple(r) for r in graphs.causation_fanout_top20(spark, str(tmp_path)).orderBy("rank").collect()] == [
+        (1, 1, "t1", 39, 40), (2, 40, "t40", 1, 1), (3, 50, "t50", 1, 1), (4, 51, "t51", 1, 1)]
