@@ -14,7 +14,9 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from math import isqrt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +55,8 @@ LINE = r"<(?:p|h[1-6]|li|blockquote|td|th|dd|dt)(?:\s[^<>]*)?>([^<]+)</"
 LAYOUT = r"<(?:div|section|article|main|aside|table)(?:\s+(?:class|id)=\"[^\"<>]*\")?"
 #: Elements nested deeper stay in the page but hold nothing; their content belongs to the last one above.
 MAX_DEPTH = 200
-#: Child lists whose product of lengths exceeds this are aligned in order instead of optimally.
-MAX_CELLS = 250_000
+#: Match sizes that are remembered at a time.
+KEPT_SIZES = 1_000_000
 
 
 @dataclass(eq=False, slots=True)
@@ -123,6 +125,11 @@ def _measure(root: Node, shapes: dict) -> None:
         node.content = hash(tuple(p.content if isinstance(p, Node) else " ".join(p.split()) for p in node.parts))
 
 
+def _alike(a: list[Node], b: list[Node]) -> int:
+    """How many nodes at the start of both lists have the same structure; a largest match always pairs these in order."""
+    return next((k for k, (x, y) in enumerate(zip(a, b)) if x.shape != y.shape), min(len(a), len(b)))
+
+
 class Matcher:
     """Simple tree matching, with the size of each match remembered by structure."""
 
@@ -136,19 +143,57 @@ class Matcher:
             return 0
         known = self._sizes.get((a.shape, b.shape))
         if known is None:
-            known = self._sizes[a.shape, b.shape] = 1 + self._table(a.children(), b.children())[-1][-1]
+            x, y = a.children(), b.children()
+            same, known = _alike(x, y), 1
+            for node in x[:same]:
+                known += self.size(node, node)
+            if same < min(len(x), len(y)):
+                for row in self._rows(x[same:], y[same:]):
+                    pass
+                known += int(row[-1])
+            if len(self._sizes) >= KEPT_SIZES:
+                self._sizes.clear()
+            self._sizes[a.shape, b.shape] = known
         return known
 
-    def _table(self, a: list[Node], b: list[Node]) -> list[list[int]]:
-        rows = [[0] * (len(b) + 1)]
-        if len(a) * len(b) > MAX_CELLS:
-            return [[min(len(a), len(b))]]
+    def _rows(self, a: list[Node], b: list[Node], row: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The size of the largest match between the first nodes of ``a``, one more in each row, and the first of ``b``.
+
+        ``row`` is the one to go on from.
+        """
+        kinds = {y.shape: y for y in b}
+        place = {shape: k for k, shape in enumerate(kinds)}
+        of_b = np.array([place[y.shape] for y in b])
+        sizes: dict[int, np.ndarray] = {}
+        row = np.zeros(len(b) + 1, dtype=np.int32) if row is None else row
+        yield row
         for x in a:
-            above, row = rows[-1], [0]
-            for j, y in enumerate(b):
-                row.append(max(above[j + 1], row[j], above[j] + self.size(x, y)))
-            rows.append(row)
-        return rows
+            if x.shape not in sizes:
+                sizes[x.shape] = np.array([self.size(x, y) for y in kinds.values()], dtype=np.int32)
+            above, row = row, np.zeros_like(row)
+            np.maximum.accumulate(np.maximum(above[1:], above[:-1] + sizes[x.shape][of_b]), out=row[1:])
+            yield row
+
+    def _aligned(self, a: list[Node], b: list[Node]) -> Iterator[tuple[Node, Node]]:
+        """The pairs of the largest match between two lists of siblings, the earliest among equal ones.
+
+        Of long lists only some rows are kept; those between are worked out again on the way back.
+        """
+        same = _alike(a, b)
+        yield from zip(a[:same], b[:same])
+        a, b = a[same:], b[same:]
+        if not a or not b:
+            return
+        step = max(64, isqrt(len(a)))
+        starts = range(0, len(a), step)
+        kept = [row for k, row in enumerate(self._rows(a[:starts[-1]], b)) if k % step == 0]
+        j = len(b)
+        for start, first in zip(reversed(starts), reversed(kept)):
+            rows = list(self._rows(a[start:start + step], b, first))
+            for i in range(len(rows) - 1, 0, -1):
+                if rows[i][j] > rows[i - 1][j]:
+                    j = int(np.searchsorted(rows[i], rows[i][j])) - 1
+                    yield a[start + i - 1], b[j]
 
     def pairs(self, a: Node, b: Node) -> Iterator[tuple[Node, Node]]:
         """The aligned nodes of two trees, parents first."""
@@ -156,22 +201,7 @@ class Matcher:
         while todo:
             a, b = todo.pop()
             yield a, b
-            x, y = a.children(), b.children()
-            if not x or not y:
-                continue
-            table = self._table(x, y)
-            if len(table) <= len(x):
-                todo += [(c, d) for c, d in zip(x, y) if c.tag == d.tag]
-                continue
-            i, j = len(x), len(y)
-            while i and j:
-                if table[i][j] == table[i - 1][j]:
-                    i -= 1
-                elif table[i][j] == table[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    todo.append((x[i], y[j]))
+            todo += self._aligned(a.children(), b.children())
 
 
 def _constant(matcher: Matcher, page: Node, others: list[Node]) -> set[int]:

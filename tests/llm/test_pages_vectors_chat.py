@@ -176,3 +176,18 @@ def test_dense_vectors_are_joined_with_any_number_of_partitions(spark, partition
         label[root(a)] = root(b)
     joined = np.array([root(i) == root(9_000 + i) for i in range(1_000)])
     assert links.all() and joined.mean() >= 0.99 and joined[::3].mean() >= 0.99
+
+
+def test_lists_of_any_length_are_aligned_best():
+    rnd = random.Random(5)
+    for n in (9, 200, 700):
+        tags = rnd.choices(["p", "ul", "pre"], k=n)
+        other = ["h1", *tags[:n // 2], "table", *tags[n // 2:]]
+        matcher, trees = html_extraction.Matcher(), []
+        for names in (tags, other):
+            trees.append(html_extraction.parse("".join(f"<{t}>x</{t}>" for t in names)))
+            html_extraction._measure(trees[-1], matcher.shapes)
+        one, two = trees
+        assert matcher.size(one, two) == n + 1
+        assert {(id(a), id(b)) for a, b in matcher.pairs(one, two)} == {(id(one), id(two))} | {
+            (id(a), id(b)) for a, b in zip(one.parts, [b for b in two.parts if b.tag not in ("h1", "table")])}
