@@ -2,15 +2,15 @@
 
 Spans that pass a format's own check are always reported. Beside them,
 high-recall generators propose overlapping spans of every kind. Trees judge a
-proposal by its format and surroundings, and learn from the checked spans of a
-bounded sample of documents. A threshold per kind, set on held-out proposals,
-keeps only those that are nearly always right.
+proposal by its format and surroundings, and learn from the checked spans of all
+documents. A threshold per kind, set on held-out proposals, keeps only those that
+are nearly always right.
 """
 
 from __future__ import annotations
 
-import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -134,13 +134,11 @@ class SpanModel:
     thresholds: tuple[float, ...]
 
 
-def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, sample_spans: int = 200,
-          precision: float = 0.99) -> SpanModel:
-    """Fit the trees on the proposals of about ``sample_docs`` documents, chosen by a hash of their text.
+def train(docs: DataFrame, text: str = "text", precision: float = 0.99) -> SpanModel:
+    """Fit the trees on every proposal of all documents. A text counts once, however often it is repeated.
 
-    A text counts once, however often it is repeated, and gives at most
-    ``sample_spans`` proposals, drawn at random, so that the driver gets no more
-    than the product of both. The model then judges every proposal of all texts.
+    Proposals with equal features are counted in Spark, so the driver gets one
+    row for each distinct format and surroundings.
 
     A proposal is a positive example if it is exactly a checked span. One that
     would be, had it no neighbours, is no example if checked spans are grouped
@@ -151,33 +149,38 @@ def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, sample
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for value in batch["text"]:
-                if spans := proposals(value):
-                    if len(spans) > sample_spans:
-                        spans = random.Random(len(value)).sample(spans, sample_spans)
-                    known = set(checked_spans(value))
-                    yield pd.DataFrame({"x": list(features(value, spans)), "y": [s in known for s in spans],
-                                        "hidden": [s not in known and _hidden(value, s) for s in spans]})
-
-    slots = 1_000_000
-    wanted = round(slots * min(1.0, sample_docs / max(1, docs.count())))
-    column = F.col(text).alias("text")
-    rows = (docs.select(column).dropna().where(F.pmod(F.xxhash64("text"), F.lit(slots)) < wanted).distinct()
-            .mapInPandas(examples, "x array<double>, y boolean, hidden boolean").toPandas())
+            rows = []
+            for key, value in zip(batch["key"], batch["text"]):
+                spans, counts = proposals(value), Counter()
+                known = set(checked_spans(value)) if spans else ()
+                for at in range(0, len(spans), 10_000):
+                    part = spans[at:at + 10_000]
+                    counts.update((tuple(x), s in known, s not in known and _hidden(value, s))
+                                  for s, x in zip(part, features(value, part).astype(int).tolist()))
+                rows += [(key, *example, n) for example, n in counts.items()]
+            yield pd.DataFrame(rows, columns=["key", "x", "y", "hidden", "n"])
+
+    example = ["x", "y", "hidden"]
+    rows = (docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
+            .mapInPandas(examples, "key long, x array<int>, y boolean, hidden boolean, n long")
+            .dropDuplicates(["key", *example]).groupBy(*example).agg(F.sum("n").alias("n")).toPandas())
     nothing = SpanModel([], (2.0,) * len(KINDS))
     if not rows["y"].any():
         return nothing
     grouped = rows["x"].map(lambda x: (x[0], *x[2:6]))
     rows = rows[~(rows["hidden"] & grouped.isin(set(grouped[rows["y"]])))]
-    rows = rows.iloc[np.lexsort(np.array(rows["x"].tolist()).T)]
-    x, y = np.array(rows["x"].tolist()), rows["y"].to_numpy(dtype=float)
-    held = np.arange(len(y)) % 5 == 0
-    if not y[~held].any():
+    x, y, n = np.array(rows["x"].tolist(), dtype=float), rows["y"].to_numpy(dtype=float), rows["n"].to_numpy()
+    order = np.lexsort((rows["hidden"], y, *x.T))
+    x, y, n = x[order], y[order], n[order]
+    # Of all examples in this order, every fifth is held out.
+    held = np.diff(-(-np.cumsum(n) // 5), prepend=0)
+    fitted = n > held
+    if not y[fitted].any():
         return nothing
-    trees = boosting.fit(x[~held], y[~held])
+    trees = boosting.fit(x[fitted], y[fitted], (n - held)[fitted])
     p = boosting.probability(trees, x)
-    return SpanModel(trees, tuple(boosting.threshold(p[own], y[own], precision)
-                                  for own in (held & (x[:, 0] == kind) for kind in range(len(KINDS)))))
+    return SpanModel(trees, tuple(boosting.threshold(p[own], y[own], held[own], precision)
+                                  for own in ((held > 0) & (x[:, 0] == kind) for kind in range(len(KINDS)))))
 
 
 def find(model: SpanModel, text: str) -> tuple[list[Span], list[Span]]:

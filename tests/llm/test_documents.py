@@ -242,6 +242,23 @@ def test_repeated_texts_count_once_in_training(spark, prose):
     assert personal_data.train(frame(spark, texts + texts[:1] * 300)) == personal_data.train(frame(spark, texts))
 
 
+def test_every_number_of_a_text_counts_in_training(spark):
+    # All numbers are made up.
+    rnd = random.Random(8)
+    lines = [f"pay {''.join(rnd.choices('0123456789', k=rnd.choice([13, 16])))} now" for _ in range(900)]
+    assert personal_data.train(frame(spark, ["\n".join(lines)])) == personal_data.train(frame(spark, lines))
+
+
+def test_trees_of_counted_rows_equal_those_of_repeated_rows():
+    rnd = np.random.default_rng(4)
+    x, n = rnd.integers(0, 40, (300, 3)).astype(float), rnd.integers(1, 6, 300)
+    y = (x[:, 0] + x[:, 1] > 40).astype(float)
+    once, each = np.ones(n.sum(), dtype=int), [np.repeat(v, n, axis=0) for v in (x, y)]
+    p, q = (personal_data.boosting.probability(personal_data.boosting.fit(*rows), x) for rows in ((x, y, n), (*each, once)))
+    assert np.allclose(p, q)
+    assert personal_data.boosting.threshold(p, y, n, 0.9) == personal_data.boosting.threshold(np.repeat(p, n), each[1], once, 0.9)
+
+
 def test_packing_round_trip(spark, prose):
     texts = [None, "", " ", "a  b", "a \n b ", "<|endoftext|> x", "a  <|endoftext|>\n b<|endoftext|>", "日本 語", "x" * 3000, " " * 3000, prose(9000), "🙂 é"] + [prose(40)] * 30
     docs = frame(spark, texts, [None, *range(1, len(texts) - 1), 1]).repartition(3)
